@@ -1,0 +1,58 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("workbook_files", "pickup_rows", "biowaste_log", "or_case_log")
+
+
+def data_dir(scale: str) -> str:
+    """Folder of one test data scale; the root comes from TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def as_multiset(rows, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    rows = df.collect()
+    return df.columns, [tuple(r) for r in rows]
+
+
+def assert_same(df, base: str, sql: str, digits: int = 6) -> None:
+    """Assert equal column names and equal row multisets (floats rounded)."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(base, sql)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    a, b = as_multiset(s_rows, digits), as_multiset(d_rows, digits)
+    only_spark = list((a - b).items())[:10]
+    only_duck = list((b - a).items())[:10]
+    assert a == b, f"only in Spark: {only_spark}\nonly in DuckDB: {only_duck}"
