@@ -131,14 +131,15 @@ def with_clean_fields(keys: DataFrame, names: dict[str, str]) -> DataFrame:
     )
 
 
-def ledger_records(clean: DataFrame) -> DataFrame:
-    """Project dated rows to the five ledger columns. Equal-looking rows all stay."""
+def ledger_records(clean: DataFrame, extra=()) -> DataFrame:
+    """Project dated rows to the five ledger columns (plus ``extra``). Equal-looking rows all stay."""
     return clean.where(F.col("service_date").isNotNull()).select(
         year_key("service_date").alias("year"),
         month_key("service_date").alias("month_year"),
         "site_name",
         "material_class",
         F.col("weight").cast("double").alias("weight"),
+        *extra,
     )
 
 

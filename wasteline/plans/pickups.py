@@ -94,6 +94,11 @@ class PickupLedger:
     def records(self) -> DataFrame:
         return self._memo("records", lambda: ledger_ops.ledger_records(self.clean))
 
+    def records_with(self, *headers: str) -> DataFrame:
+        """Ledger records plus the raw cells under extra normalised headers (e.g. 'ticket')."""
+        clean = self.clean.select("*", *[ledger_ops.cell("key", h).alias(h) for h in headers])
+        return ledger_ops.ledger_records(clean, extra=headers)
+
     @property
     def data_rows(self) -> DataFrame:
         """Distinct ``(file_id, row_no)`` data rows of current files, with source."""
