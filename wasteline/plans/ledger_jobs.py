@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wasteline.operators import files as files_ops
 from wasteline.operators import headers as header_ops
+from wasteline.operators import quality
 from wasteline.plans.pickups import PickupLedger
 from wasteline.sources import tables
 
@@ -58,5 +59,50 @@ def _ledger_as_of_cutoff(spark: SparkSession, base: str, cutoff) -> PickupLedger
     return PickupLedger.load(spark, base).as_of(utc_timestamp(cutoff))
 
 
-def filtered_ledger_records(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*[F.col(c) for c in ("year", "month_year", "site_name", "material_class", "weight")])
+def blank_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per current file, data rows dropped because every cell is missing."""
+    return quality.blank_rows(PickupLedger.load(spark, base).aligned)
+
+
+def duplicate_pickups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of equal raw pickup rows that the ledger collapses into one."""
+    return quality.duplicate_groups(PickupLedger.load(spark, base).groups)
+
+
+def undated_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """De-duplicated pickup rows dropped for a missing or unreadable service date."""
+    return quality.undated_rows(PickupLedger.load(spark, base).groups)
+
+
+def weight_parse_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Published rows whose weight text was not a number and counted as zero."""
+    return quality.weight_exceptions(PickupLedger.load(spark, base).groups)
+
+
+def ledger_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per current file: rows read, blank, duplicate, undated, published and zero-weight."""
+    ledger = PickupLedger.load(spark, base)
+    return quality.quality_report(ledger.current, ledger.aligned, ledger.groups)
+
+
+def source_file_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Published rows and pounds credited to each current source file."""
+    return quality.source_totals(PickupLedger.load(spark, base).groups)
+
+
+def late_arrivals(spark: SparkSession, base: str, grace_days: int = 10) -> DataFrame:
+    """Per month, rows and pounds that landed after the month closed (plus grace)."""
+    return quality.late_arrivals(PickupLedger.load(spark, base).groups, grace_days)
+
+
+def version_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Rows added and removed by the latest version of each re-delivered pickup path."""
+    return quality.version_changes(tables.workbook_files(spark, base), tables.pickup_rows(spark, base))
+
+
+def monthly_weight_as_of(spark: SparkSession, base: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Monthly pounds and rows of the ledger rebuilt from what had landed by ``cutoff`` (UTC)."""
+    from wasteline.operators import summary
+
+    ledger = _ledger_as_of_cutoff(spark, base, cutoff)
+    return summary.monthly_totals(ledger.records)
