@@ -161,3 +161,15 @@ h AS (
   FROM clean WHERE service_date IS NOT NULL
 )
 SELECT hauler, month_year, count(*) AS rows, sum(weight) AS weight FROM h GROUP BY ALL"""
+
+# Total, monthly trend and grid of the standard selection as one result.
+SUSTAINABILITY_SUMMARY_SQL = _BASE + f"""
+SELECT 'total' AS kind, CAST(NULL AS VARCHAR) AS key1, CAST(NULL AS VARCHAR) AS key2,
+       coalesce(sum(weight), 0.0) AS weight, {_fmt("coalesce(sum(weight), 0.0)")} || ' lbs' AS displayed FROM sel
+UNION ALL
+SELECT 'month', month_year, NULL, sum(weight), {_fmt("sum(weight)")} FROM sel GROUP BY month_year
+UNION ALL
+SELECT 'grid', y.year, d.value, coalesce(sum(s.weight), 0.0), NULL
+FROM yrs y CROSS JOIN (SELECT value FROM dom WHERE dimension = 'class') d
+LEFT JOIN sel s ON s.year = y.year AND s.material_class = d.value
+GROUP BY y.year, d.value"""
