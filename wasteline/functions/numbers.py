@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +35,31 @@ def scaled_ratio(num: Column | str, den: Column | str, factor: float = 0.7) -> C
     return F.try_divide(F.lit(float(factor)) * num, F.when(den != 0, den))
 
 
+def _correctly_rounded(digits: int):
+    """A vectorised UDF rounding each double from its exact binary value (Python's ``round``)."""
+
+    @F.pandas_udf("double")
+    def rounded(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: v if pd.isna(v) else round(float(v), digits))
+
+    return rounded
+
+
+_ROUNDERS: dict = {}
+
+
 def round_metric(c: Column | str, digits: int = 4) -> Column:
     """Round a double to ``digits`` places, correctly rounded from its exact binary value.
 
-    ``format_number`` renders the exact binary expansion with half-even
-    rounding, which matches correctly rounded decimal formatting; plain
-    ``round`` works on a scaled double and can land on the other side of a tie.
+    Neither ``round``/``bround`` (which scale a decimal copy of the value) nor
+    ``format_number`` (which rounds its shortest decimal form) agree with a
+    correctly rounded decimal formatting on every input, so this uses an
+    Arrow-batched pandas UDF around Python's ``round``. It is meant for
+    period-sized results such as the efficiency index, not for row-level data.
     """
-    text = F.regexp_replace(F.format_number(_col(c), digits), ",", "")
-    return text.try_cast("double")
+    if digits not in _ROUNDERS:
+        _ROUNDERS[digits] = _correctly_rounded(digits)
+    return _ROUNDERS[digits](_col(c))
 
 
 def round_whole(c: Column | str) -> Column:

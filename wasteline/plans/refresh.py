@@ -43,6 +43,10 @@ LEDGER_DISPLAY = (
 )
 
 
+# Schema of the published ledger records; ``year`` is the partition column and stays text.
+LEDGER_SCHEMA = "month_year string, site_name string, material_class string, weight double, year string"
+
+
 class NoReadableSourceError(RuntimeError):
     """No current pickup export could be read, so there is no ledger to publish."""
 
@@ -61,7 +65,7 @@ def publish_ledger(spark: SparkSession, base: str, root: str) -> dict[str, int]:
     names = ledger.names
     run = publish.RunWriter.start(spark, root, LEDGER_OUTPUT)
     counts = {"ledger": run.write(ledger.records, "records", partition_by=("year",))}
-    written = spark.read.parquet(f"{run.path}/records")
+    written = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run.path}/records")
     domains = ledger_ops.dimension_values(written)
     run.write(domains, "domains")
     sizes = {r["dimension"]: r["n"] for r in domains.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -74,6 +78,13 @@ def publish_ledger(spark: SparkSession, base: str, root: str) -> dict[str, int]:
     return counts
 
 
+def read_published_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed ledger records, ``year`` kept as text."""
+    return publish.read_latest(spark, root, LEDGER_OUTPUT, "records", schema=LEDGER_SCHEMA).select(
+        *ledger_ops.LEDGER_COLUMNS
+    )
+
+
 def series_document_of(index: DataFrame) -> DataFrame:
     """One row, ``document``: the index as a strict JSON array in position order.
 
@@ -171,7 +182,7 @@ def sustainability_summary(
     """
     root = root or default_root(spark, base)
     publish_ledger(spark, base, root)
-    records = publish.read_latest(spark, root, LEDGER_OUTPUT, "records")
+    records = read_published_ledger(spark, root)
     domains = publish.read_latest(spark, root, LEDGER_OUTPUT, "domains")
     classes = S.domain_list(domains, "class")
     return S.summary_rows(S.filter_selection(records, site, material), classes, years)
