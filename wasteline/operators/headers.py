@@ -31,7 +31,7 @@ class HeaderResolutionError(ValueError):
 
 
 def file_headers(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per current file: ``file_id, source, raw_headers, headers``.
+    """One row per current file: ``file_id, source, [source_rank,] raw_headers, headers``.
 
     ``headers`` are the normalised names, left to right; a null or empty
     header becomes ''. Repeated copies of a header row collapse to one.
@@ -41,9 +41,9 @@ def file_headers(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.first("cells").alias("raw_headers"))
     )
-    return header_rows.join(current.select("file_id", "source"), "file_id").select(
-        "file_id",
-        "source",
+    keep = [c for c in ("file_id", "source", "source_rank") if c in current.columns]
+    return header_rows.join(current.select(*keep), "file_id").select(
+        *keep,
         "raw_headers",
         F.transform("raw_headers", normalize_header).alias("headers"),
     )

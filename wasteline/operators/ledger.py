@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wasteline.functions.dates import month_key, parse_service_date, year_key
 from wasteline.functions.numbers import is_number_text, parse_number
 from wasteline.functions.text import clean_cell_label, is_missing, is_real_label
+from wasteline.sources.tables import spread
 
 LEDGER_COLUMNS = ("year", "month_year", "site_name", "material_class", "weight")
 
@@ -36,24 +37,88 @@ def distinct_data_rows(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def row_key(names: F.Column, cells: F.Column) -> F.Column:
-    """Sorted ``(name, value)`` pairs of the non-missing cells of one row."""
-    zipped = F.arrays_zip(names.alias("n"), cells.alias("v"))
-    pairs = F.transform(
-        zipped, lambda z: F.struct(F.coalesce(z["n"], F.lit("")).alias("name"), z["v"].alias("value"))
+    """Sorted ``(name, value)`` pairs of the non-missing cells of one row.
+
+    ``zip_with`` pads the shorter array with nulls (a cell beyond the header
+    gets the name ''); ``sort_array`` uses the native struct ordering, so no
+    comparator lambda runs per comparison.
+    """
+    pairs = F.zip_with(
+        names, cells, lambda n, v: F.struct(F.coalesce(n, F.lit("")).alias("name"), v.alias("value"))
     )
-    return F.array_sort(F.filter(pairs, lambda p: ~is_missing(p["value"])))
+    return F.sort_array(F.filter(pairs, lambda p: ~is_missing(p["value"])))
+
+
+def has_content(cells: F.Column) -> F.Column:
+    """True when at least one cell of the raw row is not missing."""
+    return F.coalesce(F.exists(cells, lambda v: ~is_missing(v)), F.lit(False))
+
+
+# Raw fields read from each row: the cells under the four resolved columns.
+TEXT_FIELDS = (
+    ("service_date", "date_text"),
+    ("site_name", "site_text"),
+    ("material_class", "class_text"),
+    ("weight", "weight_text"),
+)
+TYPED_FIELDS = ("service_date", "weight", "site_name", "material_class")
+FIELDS = tuple(t for _, t in TEXT_FIELDS) + TYPED_FIELDS
+
+# Rows of one sheet are numbered far below this bound (spreadsheets stop at
+# 2**20 rows), so ``source rank * ROW_SPAN + row_no`` orders rows by
+# (source, row_no) as a single number that a hash aggregate can take the
+# minimum of.
+ROW_SPAN = 2**31
+
+
+def with_positions(headers: DataFrame, names: dict[str, str], extra=()) -> DataFrame:
+    """Add each file's 1-based position of the resolved names (and ``extra`` headers); 0 when absent."""
+    cols = [F.array_position("headers", F.lit(names[c])).cast("int").alias(f"{t}_pos") for c, t in TEXT_FIELDS]
+    cols += [F.array_position("headers", F.lit(h)).cast("int").alias(f"{h}_pos") for h in extra]
+    return headers.select("*", *cols)
 
 
-def aligned_rows(pickup_rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data rows of current files with their row key.
+def _cell_at(cells: F.Column, pos: F.Column) -> F.Column:
+    """The cell at a 1-based position, null when absent or missing."""
+    value = F.when(pos > 0, F.try_element_at(cells, pos))
+    return F.when(~is_missing(value), value)
 
-    Returns ``source, file_id, row_no, loaded_at, key``; repeated copies of
-    one ``(file_id, row_no)`` are still present. ``headers`` comes from
-    ``file_headers`` and limits the rows to current files.
+
+# Largest number of current files whose header table is broadcast to every
+# task; a header row is a few hundred bytes, so this keeps the broadcast in
+# the tens of megabytes. Beyond it the join shuffles both sides on file_id.
+MAX_BROADCAST_FILES = 100_000
+
+
+def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=(), n_files: int | None = None) -> DataFrame:
+    """Data rows of current files with their row key and raw field texts.
+
+    Returns ``source, source_rank, file_id, row_no, loaded_at, blank, key``,
+    the raw texts of the resolved columns (``date_text`` ...) and of
+    ``extra`` headers; repeated copies of one ``(file_id, row_no)`` are still
+    present. ``headers`` comes from ``with_positions``. The texts are read
+    from the cells by position, so filters on them never re-evaluate the key;
+    ``blank`` comes from the raw cells for the same reason. ``n_files``, the
+    number of current files, decides whether the header table is broadcast.
     """
-    data = pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at")
-    return data.join(headers.select("file_id", "source", "headers"), "file_id").select(
-        "source", "file_id", "row_no", "loaded_at", row_key(F.col("headers"), F.col("cells")).alias("key")
+    data = spread(pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at"))
+    per_file = headers.select(
+        "file_id", "source", "source_rank", "headers",
+        *[f"{t}_pos" for _, t in TEXT_FIELDS], *[f"{h}_pos" for h in extra],
+    )
+    if n_files is not None and n_files <= MAX_BROADCAST_FILES:
+        per_file = F.broadcast(per_file)
+    cells = F.col("cells")
+    return data.join(per_file, "file_id").select(
+        "source",
+        "source_rank",
+        "file_id",
+        "row_no",
+        "loaded_at",
+        (~has_content(cells)).alias("blank"),
+        row_key(F.col("headers"), cells).alias("key"),
+        *[_cell_at(cells, F.col(f"{t}_pos")).alias(t) for _, t in TEXT_FIELDS],
+        *[_cell_at(cells, F.col(f"{h}_pos")).alias(h) for h in extra],
     )
 
 
@@ -65,70 +130,73 @@ def cell(key: F.Column | str, name: str | None) -> F.Column:
     return F.get(F.filter(key, lambda p: p["name"] == F.lit(name)), 0)["value"]
 
 
-def distinct_keys(aligned: DataFrame) -> DataFrame:
-    """Non-blank distinct row keys: the de-duplicated ledger rows, before cleaning."""
-    return aligned.where(F.size("key") > 0).select("key").distinct()
+def with_clean_fields(rows: DataFrame) -> DataFrame:
+    """Add the typed ledger fields parsed from the raw field texts.
 
+    ``service_date`` is null when the date does not parse; ``weight`` is 0
+    for a missing or non-numeric text; labels are 'nan' when missing.
+    """
+    return (
+        rows.withColumn("service_date", parse_service_date("date_text"))
+        .withColumn("weight", parse_number("weight_text"))
+        .withColumn("site_name", clean_cell_label("site_text"))
+        .withColumn("material_class", clean_cell_label("class_text"))
+    )
 
-def key_groups(aligned: DataFrame) -> DataFrame:
-    """Non-blank rows grouped by row key, with lineage.
 
-    Returns ``key, rep_source, rep_row, copies, files, arrival`` where the
-    representative is the smallest ``(source, row_no)`` of the group,
-    ``copies`` counts distinct ``(file_id, row_no)`` rows, ``files`` distinct
-    files and ``arrival`` the earliest ``loaded_at``.
+def distinct_rows(aligned: DataFrame, extra=()) -> DataFrame:
+    """Non-blank distinct rows with their raw and typed fields: the de-duplicated ledger.
 
-    Two aggregation levels, each with a map-side partial aggregate: per
-    ``(key, file_id)`` (repeated copies of a row collapse before the shuffle),
-    then per ``key``, so even a group holding a large share of all rows
-    reaches the final task as one partial row per upstream task.
+    The fields are functions of the row, so they join the key as grouping
+    columns; with no aggregate functions the de-duplication is a hash
+    aggregate with a map-side partial step, whatever the share of one group.
     """
-    per_file = (
-        aligned.where(F.size("key") > 0)
-        .groupBy("key", "file_id")
-        .agg(
-            F.min(F.struct("source", "row_no")).alias("rep"),
-            F.count_distinct("row_no").alias("copies"),
-            F.min("loaded_at").alias("arrival"),
-        )
-    )
-    return (
-        per_file.groupBy("key")
-        .agg(
-            F.min("rep").alias("rep"),
-            F.sum("copies").cast("bigint").alias("copies"),
-            F.count(F.lit(1)).cast("bigint").alias("files"),
-            F.min("arrival").alias("arrival"),
-        )
-        .select(
-            "key",
-            F.col("rep.source").alias("rep_source"),
-            F.col("rep.row_no").alias("rep_row"),
-            "copies",
-            "files",
-            "arrival",
-        )
-    )
+    rows = with_clean_fields(aligned.where(~F.col("blank")))
+    return rows.select("key", *FIELDS, *extra).distinct()
 
 
-def with_clean_fields(keys: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Add the raw and typed ledger fields read from each row key.
+def key_groups(aligned: DataFrame, extra=()) -> DataFrame:
+    """Non-blank rows grouped by row key, with lineage and clean fields.
 
-    Adds ``date_text, site_text, class_text, weight_text`` (raw cells of the
-    resolved columns) and ``service_date, weight, site_name,
-    material_class``. ``service_date`` is null when the date does not parse.
+    Returns ``key, rep_source, rep_row, copies, files, arrival`` plus
+    ``FIELDS``. The representative is the smallest ``(source, row_no)`` of
+    the group, ``copies`` counts distinct ``(file_id, row_no)`` rows,
+    ``files`` distinct files and ``arrival`` the earliest ``loaded_at``.
+
+    Two hash-aggregation levels, each with a map-side partial step: per
+    ``(key, file_id)`` (repeated copies of a row collapse before the
+    shuffle), then per ``key``, so even a group holding a large share of all
+    rows reaches the final task as one partial row per upstream task. The
+    representative is tracked as one number (see ``ROW_SPAN``) so that every
+    aggregate buffer is fixed-width.
     """
-    k = F.col("key")
-    return (
-        keys.withColumn("date_text", cell(k, names.get("service_date")))
-        .withColumn("site_text", cell(k, names.get("site_name")))
-        .withColumn("class_text", cell(k, names.get("material_class")))
-        .withColumn("weight_text", cell(k, names.get("weight")))
-        .withColumn("service_date", parse_service_date("date_text"))
-        .withColumn("weight", parse_number("weight_text"))
-        .withColumn("site_name", clean_cell_label("site_text"))
-        .withColumn("material_class", clean_cell_label("class_text"))
+    rows = with_clean_fields(aligned.where(~F.col("blank"))).withColumn(
+        "rep_code", F.col("source_rank").cast("bigint") * F.lit(ROW_SPAN) + F.col("row_no")
+    )
+    group = ["key", *FIELDS, *extra]
+    per_file = rows.groupBy(*group, "file_id").agg(
+        F.min("rep_code").alias("rep_code"),
+        F.count_distinct("row_no").alias("copies"),
+        F.min("loaded_at").alias("arrival"),
+        F.min("source_rank").alias("source_rank"),
     )
+    groups = per_file.groupBy(*group).agg(
+        F.min("rep_code").alias("rep_code"),
+        F.sum("copies").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.min("arrival").alias("arrival"),
+    )
+    return groups.select(
+        "*",
+        F.floor(F.col("rep_code") / F.lit(ROW_SPAN)).cast("int").alias("rep_rank"),
+        (F.col("rep_code") % F.lit(ROW_SPAN)).alias("rep_row"),
+    )
+
+
+def with_rep_source(groups: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Resolve the representative's source name from its rank (a per-file table)."""
+    names = ranks.select(F.col("source_rank").alias("rep_rank"), F.col("source").alias("rep_source"))
+    return groups.join(names, "rep_rank").drop("rep_code")
 
 
 def ledger_records(clean: DataFrame, extra=()) -> DataFrame:

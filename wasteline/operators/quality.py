@@ -18,7 +18,7 @@ from wasteline.operators.ledger import cell, weight_unreadable
 def blank_rows(aligned: DataFrame) -> DataFrame:
     """Per current file with any: ``source, blank`` = distinct data rows with every cell missing."""
     return (
-        aligned.where(F.size("key") == 0)
+        aligned.where(F.col("blank"))
         .select("source", "file_id", "row_no")
         .distinct()
         .groupBy("source")
@@ -62,7 +62,7 @@ def quality_report(current: DataFrame, aligned: DataFrame, groups: DataFrame) ->
     ``read = blank + duplicate + undated + published`` holds by construction:
     of equal copies, the one with the smallest (source, row_no) is kept.
     """
-    rows = aligned.select("source", "file_id", "row_no", (F.size("key") == 0).alias("is_blank")).distinct()
+    rows = aligned.select("source", "file_id", "row_no", F.col("blank").alias("is_blank")).distinct()
     per_file = rows.groupBy("source").agg(
         F.count(F.lit(1)).alias("read"), F.count_if("is_blank").alias("blank")
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wasteline.operators import files as files_ops
@@ -57,9 +57,23 @@ class PickupLedger:
     def current(self) -> DataFrame:
         return self._memo("current", lambda: files_ops.current_pickup_files(self.files))
 
+    @property
+    def ranked(self) -> DataFrame:
+        """Current files with ``source_rank``, their position in source (code-point) order.
+
+        One row per current file, so the global ranking window sorts a
+        file-sized table, not the data rows.
+        """
+        return self._memo(
+            "ranked",
+            lambda: self.current.withColumn(
+                "source_rank", F.row_number().over(Window.orderBy("source")).cast("int")
+            ),
+        )
+
     @property
     def headers(self) -> DataFrame:
-        return self._memo("headers", lambda: header_ops.file_headers(self.rows, self.current))
+        return self._memo("headers", lambda: header_ops.file_headers(self.rows, self.ranked))
 
     @property
     def header_list(self) -> DataFrame:
@@ -70,25 +84,32 @@ class PickupLedger:
         """Resolved header names; raises ``HeaderResolutionError`` when one is missing."""
         return self._memo("names", lambda: header_ops.resolved_names(self.header_list))
 
+    def aligned_with(self, *extra: str) -> DataFrame:
+        """Aligned data rows, also carrying the raw cells under ``extra`` normalised headers."""
+        positioned = ledger_ops.with_positions(self.headers, self.names, extra)
+        return ledger_ops.aligned_rows(self.rows, positioned, extra, self.n_files)
+
+    @property
+    def n_files(self) -> int:
+        """Number of current files (a count over the small workbook-version table)."""
+        return self._memo("n_files", lambda: self.current.count())
+
     @property
     def aligned(self) -> DataFrame:
-        return self._memo("aligned", lambda: ledger_ops.aligned_rows(self.rows, self.headers))
+        return self._memo("aligned", lambda: self.aligned_with())
 
     @property
     def groups(self) -> DataFrame:
         """Key groups with lineage and clean fields (for per-source reports)."""
         return self._memo(
             "groups",
-            lambda: ledger_ops.with_clean_fields(ledger_ops.key_groups(self.aligned), self.names),
+            lambda: ledger_ops.with_rep_source(ledger_ops.key_groups(self.aligned), self.ranked),
         )
 
     @property
     def clean(self) -> DataFrame:
-        """Distinct non-blank keys with clean fields, dated or not."""
-        return self._memo(
-            "clean",
-            lambda: ledger_ops.with_clean_fields(ledger_ops.distinct_keys(self.aligned), self.names),
-        )
+        """Distinct non-blank rows with raw and typed fields, dated or not."""
+        return self._memo("clean", lambda: ledger_ops.distinct_rows(self.aligned))
 
     @property
     def records(self) -> DataFrame:
@@ -96,7 +117,7 @@ class PickupLedger:
 
     def records_with(self, *headers: str) -> DataFrame:
         """Ledger records plus the raw cells under extra normalised headers (e.g. 'ticket')."""
-        clean = self.clean.select("*", *[ledger_ops.cell("key", h).alias(h) for h in headers])
+        clean = ledger_ops.distinct_rows(self.aligned_with(*headers), headers)
         return ledger_ops.ledger_records(clean, extra=headers)
 
     @property
