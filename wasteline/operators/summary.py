@@ -55,6 +55,23 @@ def domain_list(domains: DataFrame, dimension: str, limit: int = MAX_DOMAIN_VALU
     return [r["value"] for r in rows]
 
 
+def domain_lists(domains: DataFrame, limit: int = MAX_DOMAIN_VALUES) -> dict[str, list[str]]:
+    """Both domains in position order from one job, each with a size bound."""
+    rows = (
+        domains.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("dimension")))
+        .where(F.col("position") <= limit + 1)
+        .orderBy("dimension", "position")
+        .select("dimension", "value", "n")
+        .collect()
+    )
+    out: dict[str, list[str]] = {"site": [], "class": []}
+    for r in rows:
+        if r["n"] > limit:
+            raise DomainTooLargeError(f"{r['dimension']} domain has more than {limit} values")
+        out.setdefault(r["dimension"], []).append(r["value"])
+    return out
+
+
 def _lit_array(values: Sequence[str | None]) -> F.Column:
     return F.array(*[F.lit(v).cast("string") for v in values]) if values else F.array().cast("array<string>")
 

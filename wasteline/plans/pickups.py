@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from wasteline.operators import files as files_ops
 from wasteline.operators import headers as header_ops
 from wasteline.operators import ledger as ledger_ops
+from wasteline.session import ensure_checkpoint_dir
 from wasteline.sources import tables
 
 
@@ -128,3 +129,23 @@ class PickupLedger:
     @property
     def domains(self) -> DataFrame:
         return self._memo("domains", lambda: ledger_ops.dimension_values(self.records))
+
+    def checkpointed_records(self) -> DataFrame:
+        """The ledger records written once to the shared checkpoint folder and read back.
+
+        Queries that first collect the domains and then aggregate the ledger
+        would otherwise build the ledger twice; a reliable checkpoint (in
+        ``spark.checkpoint.dir``) builds it once and survives lost executors.
+        """
+
+        def build():
+            ensure_checkpoint_dir(self.records.sparkSession)
+            return self.records.checkpoint(eager=True)
+
+        return self._memo("checkpointed_records", build)
+
+    def checkpointed_domains(self) -> DataFrame:
+        """Domains of the checkpointed records."""
+        return self._memo(
+            "checkpointed_domains", lambda: ledger_ops.dimension_values(self.checkpointed_records())
+        )

@@ -49,8 +49,9 @@ def selection_annual_grid(
 ) -> DataFrame:
     """Dense year x domain-class grid of one selection."""
     ledger = _ledger(spark, base)
-    classes = S.domain_list(ledger.domains, "class")
-    return S.selection_grid(S.filter_selection(ledger.records, site, material), classes, years)
+    records = ledger.checkpointed_records()
+    classes = S.domain_list(ledger.checkpointed_domains(), "class")
+    return S.selection_grid(S.filter_selection(records, site, material), classes, years)
 
 
 def filtered_records(
@@ -73,17 +74,17 @@ def annual_class_totals(spark: SparkSession, base: str) -> DataFrame:
 def annual_class_pivot(spark: SparkSession, base: str, years: Sequence[str] = S.DEFAULT_YEARS) -> DataFrame:
     """The unfiltered annual grid as one row per domain class with a column per year."""
     ledger = _ledger(spark, base)
-    classes = S.domain_list(ledger.domains, "class")
-    grid = S.selection_grid(ledger.records, classes, years)
-    return S.annual_pivot(grid, ledger.domains, years)
+    records, domains = ledger.checkpointed_records(), ledger.checkpointed_domains()
+    classes = S.domain_list(domains, "class")
+    grid = S.selection_grid(records, classes, years)
+    return S.annual_pivot(grid, domains, years)
 
 
 def all_selection_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals for every selector state: each site or all, by each class or all."""
     ledger = _ledger(spark, base)
-    sites = S.domain_list(ledger.domains, "site")
-    classes = S.domain_list(ledger.domains, "class")
-    return S.all_selection_totals(ledger.records, sites, classes)
+    lists = S.domain_lists(ledger.checkpointed_domains())
+    return S.all_selection_totals(ledger.checkpointed_records(), lists["site"], lists["class"])
 
 
 def site_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -94,9 +95,8 @@ def site_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
 def site_class_annual(spark: SparkSession, base: str, years: Sequence[str] = S.DEFAULT_YEARS) -> DataFrame:
     """The dense year x class grid for every domain site."""
     ledger = _ledger(spark, base)
-    sites = S.domain_list(ledger.domains, "site")
-    classes = S.domain_list(ledger.domains, "class")
-    return S.site_class_annual(ledger.records, sites, classes, years)
+    lists = S.domain_lists(ledger.checkpointed_domains())
+    return S.site_class_annual(ledger.checkpointed_records(), lists["site"], lists["class"], years)
 
 
 def top_sites(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -117,7 +117,8 @@ def class_share_by_year(spark: SparkSession, base: str) -> DataFrame:
 def yearly_class_change(spark: SparkSession, base: str) -> DataFrame:
     """Year-over-year change of pounds per domain class."""
     ledger = _ledger(spark, base)
-    return S.yearly_class_change(ledger.records, S.domain_list(ledger.domains, "class"))
+    records = ledger.checkpointed_records()
+    return S.yearly_class_change(records, S.domain_list(ledger.checkpointed_domains(), "class"))
 
 
 def label_variants(spark: SparkSession, base: str) -> DataFrame:
