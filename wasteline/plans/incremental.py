@@ -46,6 +46,7 @@ REGISTRY_SCHEMA = "file_id bigint, source string, sheets array<string>, size_byt
 HEADERS_SCHEMA = "file_id bigint, source string, raw_headers array<string>, headers array<string>"
 ROWS_SCHEMA = "file_id bigint, row_no bigint, key array<struct<name:string,value:string>>"
 GROUPS_SCHEMA = "key array<struct<name:string,value:string>>, n bigint"
+LEDGER_SCHEMA = "year string, month_year string, site_name string, material_class string, weight double"
 
 
 @dataclass
@@ -84,35 +85,60 @@ class LedgerStore:
         )
 
     def ledger(self) -> DataFrame:
-        return self._part("ledger", "year string, month_year string, site_name string, material_class string, weight double")
+        return self._part("ledger", LEDGER_SCHEMA)
 
     def domains(self) -> DataFrame:
         return self._part("domains", "dimension string, value string, position int")
 
-    def merge(self, versions: DataFrame, pickup_rows: DataFrame) -> dict[str, int]:
-        """Merge newly landed workbook versions (rows of ``workbook_files``) and commit a run."""
+    def merge(
+        self,
+        versions: DataFrame,
+        pickup_rows: DataFrame,
+        new_rows: DataFrame | None = None,
+        wait_for_headers: bool = False,
+    ) -> dict[str, int]:
+        """Merge newly landed workbook versions and rows, then commit a run.
+
+        ``versions`` are new rows of ``workbook_files``; ``pickup_rows`` holds
+        every landed pickup row (rows of files that become ready in this
+        merge are taken from it); ``new_rows`` are rows landed since the last
+        merge, which may belong to files that were already ready (late rows).
+        A file is ready once its version is current and its header row has
+        landed; rows of files that are not ready wait in ``pickup_rows``.
+        Rows already live (same ``file_id, row_no``) are ignored, so replayed
+        rows, and a repeated merge of the same input, change nothing. With
+        ``wait_for_headers`` a header list that cannot resolve every ledger
+        column yet gives an empty ledger instead of an error (a stream whose
+        first files lack a column).
+        """
         spark = self.spark
         prev_registry = self.registry()
-        prev_current = files_ops.current_pickup_files(prev_registry).select("file_id")
+        prev_ready = self.headers().select("file_id")
         registry = prev_registry.unionByName(versions.select(*prev_registry.columns)).dropDuplicates(["file_id"])
         current = files_ops.current_pickup_files(registry)
 
-        # files that became current in this batch, and files that stopped being current
-        added_files = current.join(prev_current, "file_id", "left_anti")
-        dropped_files = prev_current.join(current.select("file_id"), "file_id", "left_anti")
+        landed_headers = header_ops.file_headers(pickup_rows, current)
+        ready_files = landed_headers.select("file_id")
+        newly_ready = landed_headers.join(prev_ready, "file_id", "left_anti")
+        dropped_files = prev_ready.join(ready_files, "file_id", "left_anti")
+        still_ready = prev_ready.join(ready_files, "file_id", "left_semi")
 
-        new_headers = header_ops.file_headers(pickup_rows, added_files)
-        headers = (
-            self.headers().join(current.select("file_id"), "file_id", "left_semi").unionByName(
-                new_headers.select("file_id", "source", "raw_headers", "headers")
-            )
+        headers = self.headers().join(ready_files, "file_id", "left_semi").unionByName(
+            newly_ready.select("file_id", "source", "raw_headers", "headers")
         )
+        file_names = headers.select("file_id", "headers")
+        from_new_files = pickup_rows.join(newly_ready.select("file_id"), "file_id", "left_semi")
+        candidates = from_new_files
+        if new_rows is not None:
+            late = new_rows.join(still_ready, "file_id", "left_semi")
+            late = late.join(self.live_rows(still_ready).select("file_id", "row_no"), ["file_id", "row_no"], "left_anti")
+            candidates = candidates.unionByName(late.select(*candidates.columns))
         data = (
-            pickup_rows.where(F.col("row_no") > 0)
-            .join(new_headers.select("file_id", "headers"), "file_id")
+            candidates.where(F.col("row_no") > 0)
             .groupBy("file_id", "row_no")
-            .agg(F.first("cells").alias("cells"), F.first("headers").alias("headers"))
+            .agg(F.first("cells").alias("cells"))
             .where(ledger_ops.has_content(F.col("cells")))
+            .join(file_names, "file_id")
             .select("file_id", "row_no", ledger_ops.row_key(F.col("headers"), F.col("cells")).alias("key"))
         )
         retracted = self.live_rows(dropped_files).select("key", F.lit(-1).cast("bigint").alias("n"))
@@ -131,15 +157,35 @@ class LedgerStore:
         counts["groups"] = run.write(groups, "groups")
         stored_headers = spark.read.schema(HEADERS_SCHEMA).parquet(f"{run.path}/headers")
         stored_groups = spark.read.schema(GROUPS_SCHEMA).parquet(f"{run.path}/groups")
-        names = header_ops.resolved_names(header_ops.combined_header_list(stored_headers))
-        ledger = ledger_from_groups(stored_groups, names)
+        ledger = self._ledger_or_empty(stored_headers, stored_groups, wait_for_headers)
         counts["ledger"] = run.write(ledger, "ledger")
-        stored = spark.read.parquet(f"{run.path}/ledger")
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run.path}/ledger")
         counts["domains"] = run.write(ledger_ops.dimension_values(stored), "domains")
+        monthly = stored.groupBy("month_year").agg(
+            F.sum("weight").cast("double").alias("weight"), F.count(F.lit(1)).cast("bigint").alias("rows")
+        )
+        counts["months"] = run.write(monthly, "monthly")
         run.commit(counts)
-        log.info("merged batch into run %s: %s", run.run_id, counts)
+        log.info("merged into run %s: %s", run.run_id, counts)
         return counts
 
+    def _ledger_or_empty(self, headers: DataFrame, groups: DataFrame, wait: bool) -> DataFrame:
+        """The ledger of the live keys; empty while no file is ready yet."""
+        header_list = header_ops.combined_header_list(headers)
+        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        if header_list.isEmpty():
+            return empty
+        try:
+            names = header_ops.resolved_names(header_list)
+        except header_ops.HeaderResolutionError:
+            if wait:
+                return empty
+            raise
+        return ledger_from_groups(groups, names)
+
+    def monthly(self) -> DataFrame:
+        return self._part("monthly", "month_year string, weight double, rows bigint")
+
 
 def ledger_from_groups(groups: DataFrame, names: dict[str, str]) -> DataFrame:
     """Ledger rows of the live keys: one per key, fields read by resolved header name."""

@@ -93,3 +93,6 @@ FROM multi m LEFT JOIN d USING (source) WHERE m.rn = 1"""
 MONTHLY_WEIGHT_AS_OF_SQL = ledger_ctes(
     "modified_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'", "loaded_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 ) + "\nSELECT month_year, sum(weight) AS weight, count(*) AS rows FROM ledger GROUP BY month_year"
+
+# Monthly pounds and rows of the whole ledger (what the streamed monthly table converges to).
+MONTHLY_WEIGHT_STREAM_SQL = LEDGER_CTES + "\nSELECT month_year, sum(weight) AS weight, count(*) AS rows FROM ledger GROUP BY month_year"
