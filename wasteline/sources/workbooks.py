@@ -1,0 +1,219 @@
+"""Spreadsheet ingestion: decode OOXML workbooks in storage into rows of cell text.
+
+``scan_workbooks`` lists ``*.xlsx`` / ``*.xls`` files of one or more folders
+(without recursion) with Spark's ``binaryFile`` source and decodes them on
+the executors with ``mapInPandas``: one workbook per input row, so the work
+is spread across files (a single workbook cannot be split and must fit in
+one task). Each decoded sheet row becomes ``(source, sheet, row_no, cells,
+error)`` with ``row_no`` the 1-based sheet row. A file that cannot be read,
+or a requested sheet it lacks, gives one row with ``error`` set and no cells;
+a sheet's rows are emitted only after the whole sheet parsed, so a failure
+never leaves half a sheet behind.
+
+The decoder reads only what the jobs need from the archive: sheet names,
+shared and inline strings, sparse cell references, cached formula values,
+date styles and the 1900/1904 date systems. Dates are written as ISO text,
+error cells and empty cells as null.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DECODED_SCHEMA = "source string, sheet string, row_no bigint, cells array<string>, error string"
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_OLE_MAGIC = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+# Built-in number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+LEGACY_ERROR = "legacy binary spreadsheet format cannot be opened"
+ARCHIVE_ERROR = "not a valid workbook archive"
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _is_date_format(code: str) -> bool:
+    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
+    return any(ch in code for ch in "dmyhs") and "general" not in code
+
+
+def _serial_to_text(serial: float, date1904: bool) -> str:
+    base = _dt.datetime(1904, 1, 1) if date1904 else _dt.datetime(1899, 12, 30)
+    moment = base + _dt.timedelta(days=serial)
+    moment = moment.replace(microsecond=0) + _dt.timedelta(seconds=round(moment.microsecond / 1e6))
+    if moment.time() == _dt.time(0, 0):
+        return moment.strftime("%Y-%m-%d")
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+# Characters XML cannot carry are stored as _xHHHH_ escapes in OOXML strings.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _text_of(node) -> str:
+    text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+
+
+class _Workbook:
+    """The parts of one OOXML workbook needed to read its sheets."""
+
+    def __init__(self, content: bytes):
+        if content[:8] == _OLE_MAGIC:
+            raise ValueError(LEGACY_ERROR)
+        try:
+            self.zip = zipfile.ZipFile(io.BytesIO(content))
+            book = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        except (zipfile.BadZipFile, KeyError, ET.ParseError) as exc:
+            raise ValueError(ARCHIVE_ERROR) from exc
+        pr = book.find(f"{_MAIN}workbookPr")
+        self.date1904 = pr is not None and pr.get("date1904", "0") in ("1", "true")
+        rels = {}
+        if "xl/_rels/workbook.xml.rels" in self.zip.namelist():
+            for rel in ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels")).iter(f"{_PKG_REL}Relationship"):
+                target = rel.get("Target", "")
+                rels[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        self.sheets = {}
+        for sheet in book.iter(f"{_MAIN}sheet"):
+            self.sheets[sheet.get("name")] = rels.get(sheet.get(f"{_REL}id"))
+        self.strings = []
+        if "xl/sharedStrings.xml" in self.zip.namelist():
+            self.strings = [_text_of(si) for si in ET.fromstring(self.zip.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+        self.date_styles = self._date_styles()
+
+    def _date_styles(self) -> set[int]:
+        if "xl/styles.xml" not in self.zip.namelist():
+            return set()
+        styles = ET.fromstring(self.zip.read("xl/styles.xml"))
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in styles.iter(f"{_MAIN}numFmt")}
+        xfs = styles.find(f"{_MAIN}cellXfs")
+        out = set()
+        for i, xf in enumerate(xfs if xfs is not None else []):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
+                out.add(i)
+        return out
+
+    def rows(self, name: str) -> list[tuple[int, list[str | None]]]:
+        """All rows of sheet ``name`` as ``(row number, cells)``, padded to the widest row."""
+        part = self.sheets.get(name)
+        if part is None or part not in self.zip.namelist():
+            raise ValueError(f"sheet '{name}' not found")
+        out: list[tuple[int, dict[int, str | None]]] = []
+        width = 0
+        with self.zip.open(part) as fh:
+            for _, node in ET.iterparse(fh):
+                if node.tag != f"{_MAIN}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                next_col = 0
+                for c in node.iter(f"{_MAIN}c"):
+                    ref = c.get("r")
+                    col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
+                    next_col = col + 1
+                    cells[col] = self._value(c)
+                    width = max(width, col + 1)
+                out.append((int(node.get("r", len(out) + 1)), cells))
+                node.clear()
+        return [(r, [cells.get(i) for i in range(width)]) for r, cells in out]
+
+    def _value(self, c) -> str | None:
+        kind = c.get("t", "n")
+        v = c.find(f"{_MAIN}v")
+        text = v.text if v is not None else None
+        if kind == "inlineStr":
+            node = c.find(f"{_MAIN}is")
+            return _text_of(node) if node is not None else None
+        if kind == "s":
+            return self.strings[int(text)] if text is not None else None
+        if kind in ("str", "d"):
+            return text
+        if kind == "b":
+            return None if text is None else ("TRUE" if text == "1" else "FALSE")
+        if kind == "e" or text is None:
+            return None
+        if int(c.get("s", "0")) in self.date_styles:
+            return _serial_to_text(float(text), self.date1904)
+        return text
+
+
+def decode_batch(frames: Iterator[pd.DataFrame], sheets: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: decode each (path, content) workbook into sheet rows or error rows."""
+    for frame in frames:
+        out = []
+        for path, content in zip(frame["path"], frame["content"]):
+            try:
+                book = _Workbook(bytes(content))
+            except Exception as exc:
+                out.append((path, None, None, None, str(exc) or type(exc).__name__))
+                continue
+            for sheet in sheets:
+                try:
+                    rows = book.rows(sheet)
+                except Exception as exc:
+                    out.append((path, sheet, None, None, str(exc) or type(exc).__name__))
+                    continue
+                out.extend((path, sheet, r, cells, None) for r, cells in rows)
+        yield pd.DataFrame(out, columns=["source", "sheet", "row_no", "cells", "error"])
+
+
+def decode_workbooks(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    """Decode a ``binaryFile`` frame (``path``, ``content``) into ``DECODED_SCHEMA`` rows."""
+    wanted = tuple(sheets)
+    return files.select("path", "content").mapInPandas(lambda it: decode_batch(it, wanted), DECODED_SCHEMA)
+
+
+def scan_workbooks(spark: SparkSession, paths: Sequence[str] | str, sheets: Sequence[str] = ("RawData",)) -> DataFrame:
+    """Decode the named sheets of every ``*.xlsx``/``*.xls`` directly in the given folders.
+
+    A missing folder contributes nothing.
+    """
+    from wasteline.sources.publish import _exists
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    present = [p for p in paths if _exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], DECODED_SCHEMA)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.{xlsx,xls}")
+        .option("recursiveFileLookup", "false")
+        .load(present)
+    )
+    return decode_workbooks(files, sheets)
+
+
+def sheet_table(decoded: DataFrame, sheet: str, header_row: int = 1) -> DataFrame:
+    """Rows of one sheet as ``source, row_no, cells``, the header row numbered 0.
+
+    ``header_row`` is the sheet row holding the header; data rows follow it.
+    """
+    return decoded.where((F.col("sheet") == sheet) & F.col("error").isNull()).select(
+        "source", (F.col("row_no") - F.lit(header_row)).alias("row_no"), "cells"
+    ).where(F.col("row_no") >= 0)
+
+
+def decode_report(decoded: DataFrame) -> DataFrame:
+    """Per source and sheet: rows decoded and the error, if any (sources without rows included)."""
+    return decoded.groupBy("source", "sheet").agg(
+        F.count_if(F.col("error").isNull()).cast("bigint").alias("n_rows"),
+        F.max("error").alias("error"),
+    )
