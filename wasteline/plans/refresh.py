@@ -67,10 +67,16 @@ def publish_ledger(spark: SparkSession, base: str, root: str) -> dict[str, int]:
     counts = {"ledger": run.write(ledger.records, "records", partition_by=("year",))}
     written = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run.path}/records")
     domains = ledger_ops.dimension_values(written)
-    run.write(domains, "domains")
-    sizes = {r["dimension"]: r["n"] for r in domains.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts["sites"] = int(sizes.get("site", 0))
-    counts["classes"] = int(sizes.get("class", 0))
+    run.write(
+        domains,
+        "domains",
+        metrics=(
+            F.count_if(F.col("dimension") == "site").alias("sites"),
+            F.count_if(F.col("dimension") == "class").alias("classes"),
+        ),
+    )
+    counts["sites"] = int(run.observed["domains"]["sites"])
+    counts["classes"] = int(run.observed["domains"]["classes"])
     per_file = ledger.data_rows.groupBy("source").agg(F.count(F.lit(1)).alias("rows_read"))
     run.write(per_file, "files")
     run.commit(counts)
@@ -103,10 +109,12 @@ def publish_index(spark: SparkSession, base: str, root: str) -> dict[str, int]:
     """Build the efficiency index and publish it; fails without writing when the join is empty."""
     bio, cases = tables.biowaste_log(spark, base), tables.or_case_log(spark, base)
     index = eff.efficiency_index(bio, cases)
-    eff.require_overlap(index, bio, cases)
     run = publish.RunWriter.start(spark, root, INDEX_OUTPUT)
     written = run.write(index, "series")
     series = spark.read.parquet(f"{run.path}/series")
+    if written == 0:
+        # the uncommitted run folder stays invisible to readers
+        eff.require_overlap(series, bio, cases)
     run.write(series_document_of(series), "document", fmt="text", single_file=True)
     run.commit({"index": written})
     log.info("published index run %s with %d rows", run.run_id, written)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ class RunWriter:
     root: str
     output: str
     run_id: str
+    observed: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def start(cls, spark: SparkSession, root: str, output: str) -> "RunWriter":
@@ -58,10 +59,16 @@ class RunWriter:
     def path(self) -> str:
         return f"{self.root}/{self.output}/run={self.run_id}"
 
-    def write(self, df: DataFrame, part: str, fmt: str = "parquet", partition_by=(), single_file: bool = False) -> int:
-        """Write one part of the run and return its row count."""
+    def write(
+        self, df: DataFrame, part: str, fmt: str = "parquet", partition_by=(), single_file: bool = False, metrics=()
+    ) -> int:
+        """Write one part of the run and return its row count.
+
+        ``metrics`` are extra named aggregate columns observed during the
+        same write; their values are kept in ``self.observed[part]``.
+        """
         obs = Observation(f"{self.output}_{part}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
         if single_file:
             observed = observed.coalesce(1)
         writer = observed.write.mode("errorifexists")
@@ -70,6 +77,7 @@ class RunWriter:
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false")
         writer.format(fmt).save(f"{self.path}/{part}")
+        self.observed[part] = dict(obs.get)
         return int(obs.get["rows"])
 
     def commit(self, counts: dict[str, int]) -> None:
