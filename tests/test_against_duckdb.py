@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import assert_same, data_dir
+from duckdb_check import assert_same, data_dir
 from wasteline.plans import (
     index_jobs,
     index_sql,

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import data_dir
+from duckdb_check import data_dir
 from wasteline.plans import index_jobs, summary_jobs
 from wasteline.plans.pickups import PickupLedger
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from oracle import data_dir
+from duckdb_check import data_dir
 from wasteline.plans import incremental, ledger_jobs
 
 

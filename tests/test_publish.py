@@ -7,7 +7,7 @@ import json
 import pytest
 
 from conftest import landing_folder, pickup_file
-from oracle import data_dir
+from duckdb_check import data_dir
 from wasteline.plans import ledger_jobs, refresh
 from wasteline.sources import publish
 

@@ -16,10 +16,10 @@ from wasteline.functions.text import MISSING_LABEL, clean_label, fold_label, is_
 from wasteline.operators import summary as S
 from wasteline.plans.pickups import PickupLedger
 
-# Site of the reviews' standard selection: the busiest hospital campus.
-REVIEW_SITE = "Northgate Medical Center"
-# Class whose records the page lists by default.
-REVIEW_MATERIAL = "Biohazard"
+# Site the summary selections default to: the busiest hospital campus.
+DEFAULT_SITE = "Northgate Medical Center"
+# Class whose records the record list defaults to.
+DEFAULT_MATERIAL = "Biohazard"
 
 
 def _ledger(spark: SparkSession, base: str) -> PickupLedger:
@@ -27,14 +27,14 @@ def _ledger(spark: SparkSession, base: str) -> PickupLedger:
 
 
 def selection_total(
-    spark: SparkSession, base: str, site: str | None = REVIEW_SITE, material: str | None = None
+    spark: SparkSession, base: str, site: str | None = DEFAULT_SITE, material: str | None = None
 ) -> DataFrame:
     """Total pounds of one selection and its display text."""
     return S.total_weight(S.filter_selection(_ledger(spark, base).records, site, material))
 
 
 def selection_monthly_trend(
-    spark: SparkSession, base: str, site: str | None = REVIEW_SITE, material: str | None = None
+    spark: SparkSession, base: str, site: str | None = DEFAULT_SITE, material: str | None = None
 ) -> DataFrame:
     """Monthly pounds of one selection, in month order."""
     return S.monthly_trend(S.filter_selection(_ledger(spark, base).records, site, material))
@@ -43,7 +43,7 @@ def selection_monthly_trend(
 def selection_annual_grid(
     spark: SparkSession,
     base: str,
-    site: str | None = REVIEW_SITE,
+    site: str | None = DEFAULT_SITE,
     material: str | None = None,
     years: Sequence[str] = S.DEFAULT_YEARS,
 ) -> DataFrame:
@@ -55,7 +55,7 @@ def selection_annual_grid(
 
 
 def filtered_records(
-    spark: SparkSession, base: str, site: str | None = None, material: str | None = REVIEW_MATERIAL
+    spark: SparkSession, base: str, site: str | None = None, material: str | None = DEFAULT_MATERIAL
 ) -> DataFrame:
     """Ledger records of one selection, repeated rows kept."""
     return S.filter_selection(_ledger(spark, base).records, site, material)
@@ -174,7 +174,7 @@ def approx_weight_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
 def sustainability_summary_of(
     ledger: DataFrame,
     domains: DataFrame,
-    site: str | None = REVIEW_SITE,
+    site: str | None = DEFAULT_SITE,
     material: str | None = None,
     years: Sequence[str] = S.DEFAULT_YEARS,
 ) -> DataFrame:
