@@ -51,7 +51,7 @@ PAIRS = {
 for _name in (
     "selection_total selection_monthly_trend selection_annual_grid filtered_records monthly_weight "
     "annual_class_totals annual_class_pivot all_selection_totals site_monthly_totals site_class_annual "
-    "top_sites monthly_weight_change class_share_by_year yearly_class_change label_variants hauler_monthly"
+    "top_sites monthly_weight_change class_share_by_year yearly_class_change label_variants hauler_monthly site_class_monthly"
 ).split():
     PAIRS[_name] = (getattr(summary_jobs, _name), getattr(summary_sql, _name.upper() + "_SQL"))
 

@@ -181,3 +181,17 @@ def sustainability_summary_of(
     """Total, monthly trend and annual grid of one selection of a (published) ledger."""
     classes = S.domain_list(domains, "class")
     return S.summary_rows(S.filter_selection(ledger, site, material), classes, years)
+
+
+def site_class_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly pounds and rows for every (site, class) label pair present.
+
+    The trend of any single-site, single-class selection is one slice of
+    this table, so a page can serve every selection without rescanning the
+    ledger; all labels are kept, 'nan' and '' included.
+    """
+    return (
+        _ledger(spark, base)
+        .records.groupBy("site_name", "material_class", "month_year")
+        .agg(F.sum("weight").cast("double").alias("weight"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+    )

@@ -173,3 +173,7 @@ SELECT 'grid', y.year, d.value, coalesce(sum(s.weight), 0.0), NULL
 FROM yrs y CROSS JOIN (SELECT value FROM dom WHERE dimension = 'class') d
 LEFT JOIN sel s ON s.year = y.year AND s.material_class = d.value
 GROUP BY y.year, d.value"""
+
+# Monthly pounds and rows per (site, class) label pair.
+SITE_CLASS_MONTHLY_SQL = _BASE + """
+SELECT site_name, material_class, month_year, sum(weight) AS weight, count(*) AS rows FROM ledger GROUP BY ALL"""
