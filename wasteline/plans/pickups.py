@@ -74,7 +74,20 @@ class PickupLedger:
 
     @property
     def headers(self) -> DataFrame:
-        return self._memo("headers", lambda: header_ops.file_headers(self.rows, self.ranked))
+        """Normalised header row of every current file, checkpointed once.
+
+        Finding the header rows means scanning the cells of the whole table
+        (Parquet cannot skip row groups for ``row_no = 0``). The result has
+        one row per file, so it is written once to the shared checkpoint
+        folder and both the name resolution and the data join read that copy.
+        """
+
+        def build():
+            headers = header_ops.file_headers(self.rows, self.ranked)
+            ensure_checkpoint_dir(headers.sparkSession)
+            return headers.checkpoint(eager=True)
+
+        return self._memo("headers", build)
 
     @property
     def header_list(self) -> DataFrame:
