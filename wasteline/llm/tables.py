@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+    return folder
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once and kept as a reliable checkpoint that survives lost executors.
 
-    The checkpoint folder is the session's `spark.checkpoint.dir`; without one this fails.
-    """
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once and kept as a reliable checkpoint that survives lost executors."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = rows.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(_checkpoint_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder of this run's own beside the checkpoints."""
+    return f"{_checkpoint_folder(spark).rstrip('/')}/corpus-{uuid4().hex}"
