@@ -143,7 +143,7 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 #: Every block has the document that comes first in each of these orders (of doc_id XOR the number) as a centre.
 #: Orders do not depend on the block, so a group of near copies has the same few centres in all its blocks.
-ORDERS = (0, -1, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x6969696969696969)
+ORDERS = (0, -1)
 #: Documents of one shared block that a task compares with as many others.
 PART = 2_000
 #: Rows of shared blocks that a task compares, on average.
