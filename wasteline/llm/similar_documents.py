@@ -118,6 +118,27 @@ def _sketched(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     return both.where(near("a_bits", "b_bits", F.col("a_n") + F.col("b_n"), "band")).select("a", "b").distinct()
 
 
+#: Bits of the filter that keeps texts out of a shuffle; its size does not depend on the data.
+FILTER_BITS = 1 << 23
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`doc_id, text` of the documents in `ids`. A bitmap of hashed ids drops most others before the join."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    maps = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in maps.collect():
+        size = len(row.bits)
+        table[(row.n - 1) * size : row.n * size] = np.frombuffer(row.bits, np.uint8)
+
+    @F.arrow_udf("boolean")
+    def listed(places: pa.Array) -> pa.Array:
+        at = places.to_numpy() - 1
+        return pa.array((table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.select("doc_id", "text").where(listed(place)).join(ids, "doc_id")
+
+
 def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets link."""
 
@@ -135,8 +156,8 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             out.append(100 * common >= SHARE * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(hashed, "doc_id long, shingles binary"))
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = stored(texts_of(docs, ids).dropDuplicates(["doc_id"]).mapInArrow(hashed, "doc_id long, shingles binary"))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_set", "b_set")).select("a", "b")
 
