@@ -68,7 +68,7 @@ def test_regression_by_brute_force(spark, data_root):
 def test_forecast_follows_a_linear_trend(spark, tmp_path):
     import datetime as dt
 
-    from conftest import landing_folder
+    from landing_tables import landing_folder
 
     months = ["January", "February", "March", "April", "May", "June"]
     t = dt.datetime(2025, 1, 1)

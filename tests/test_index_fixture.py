@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from conftest import landing_folder
+from landing_tables import landing_folder
 from wasteline.operators.efficiency import EmptyIndexError
 from wasteline.plans import index_jobs, refresh
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import landing_folder, pickup_file
+from landing_tables import landing_folder, pickup_file
 from wasteline.operators.headers import HeaderResolutionError
 from wasteline.plans import ledger_jobs, refresh, summary_jobs
 

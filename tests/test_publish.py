@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import landing_folder, pickup_file
+from landing_tables import landing_folder, pickup_file
 from duckdb_check import data_dir
 from wasteline.plans import ledger_jobs, refresh
 from wasteline.sources import publish

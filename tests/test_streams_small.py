@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import BIOWASTE_SCHEMA, CASES_SCHEMA, PICKUP_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA, landing_folder
+from landing_tables import BIOWASTE_SCHEMA, CASES_SCHEMA, PICKUP_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA, landing_folder
 from wasteline.plans import index_jobs, ledger_jobs
 from wasteline.streaming import index_stream, ledger_stream
 
