@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from duckdb_check import data_dir
+from landing_tables import T0, landing_folder, pickup_file
 from wasteline.plans import incremental, ledger_jobs
 
 
@@ -27,3 +29,14 @@ def test_batches_commit_and_domains_follow(spark, tmp_path):
     assert len(publish.committed_runs(spark, store.root, incremental.OUTPUT)) == 3
     sites = {r.value for r in store.domains().where("dimension = 'site'").collect()}
     assert sites == {r.site_name for r in store.ledger().collect()} - {"nan", ""}
+
+
+@pytest.mark.parametrize("job", [incremental.ledger_incremental_append, incremental.source_upsert])
+def test_an_early_batch_without_a_needed_column_waits(spark, tmp_path, job):
+    header = ["Service Date", "Site Name", "Material Class"]
+    first = pickup_file(1, "landing/pickups/a.xlsx", header, [["2025-01-02", "North", "Red"]])
+    later = pickup_file(2, "landing/pickups/b.xlsx", [*header, "Weight (lbs)"], [["2025-02-03", "South", "Blue", "5"]], T0 + dt.timedelta(days=40))
+    again = pickup_file(3, "landing/pickups/b.xlsx", [*header, "Weight (lbs)"], [["2025-02-03", "South", "Blue", "6"]], T0 + dt.timedelta(days=50))
+    base = landing_folder(spark, tmp_path / "landing", *(sum(part, []) for part in zip(first, later, again)))
+    got = sorted((r.site_name, r.weight) for r in job(spark, base).collect())
+    assert got == [("North", 0.0), ("South", 6.0)]

@@ -33,8 +33,7 @@ def log_rows(log: DataFrame, measure: str, alias: str, extra: tuple[str, ...] =
     Returns ``file_id, row_no, year, month, <alias>`` plus ``extra`` columns.
     """
     extra = tuple(c for c in extra if c not in ("file_id", "row_no"))
-    first_of = [F.first(c).alias(c) for c in ("year", "month", measure, *extra)]
-    once = log.groupBy("file_id", "row_no").agg(*first_of)
+    once = log.select("file_id", "row_no", "year", "month", measure, *extra).distinct()
     return once.select(
         "file_id",
         "row_no",
@@ -121,16 +120,16 @@ def unmatched_periods(biowaste: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def require_overlap(index: DataFrame, biowaste: DataFrame, cases: DataFrame, sample: int = 20) -> None:
+def require_overlap(index: DataFrame, biowaste: DataFrame, cases: DataFrame) -> None:
     """Raise ``EmptyIndexError`` naming unmatched periods when the index is empty."""
     if index.isEmpty():
         unmatched = [
             f"{r['side']}: {r['month']} {r['year']}"
-            for r in unmatched_periods(biowaste, cases).orderBy("side", "year", "month").limit(sample).collect()
+            for r in unmatched_periods(biowaste, cases).orderBy("side", "year", "month").collect()
         ]
         raise EmptyIndexError(
             "the two logs share no (year, month) period; check month spelling. "
-            f"Unmatched periods (first {sample}): {unmatched}"
+            f"Unmatched periods: {unmatched}"
         )
 
 
@@ -254,8 +253,7 @@ def log_quality(biowaste: DataFrame, cases: DataFrame) -> DataFrame:
     bad_period = ~(is_valid_year("year") & is_valid_month("month"))
 
     def per_file(log: DataFrame, measure: str, name: str, extra=()) -> DataFrame:
-        first_of = [F.first(c).alias(c) for c in ("year", "month", measure, *extra)]
-        once = log.groupBy("file_id", "row_no").agg(*first_of).select(
+        once = log.select("file_id", "row_no", "year", "month", measure, *extra).distinct().select(
             "file_id", clean_label("year").alias("year"), clean_label("month").alias("month"), measure, *extra
         )
         counts = once.groupBy("file_id").agg(

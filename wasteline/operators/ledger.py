@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from wasteline.functions.dates import month_key, parse_service_date, year_key
 from wasteline.functions.numbers import is_number_text, parse_number
 from wasteline.functions.text import clean_cell_label, is_missing, is_real_label
-from wasteline.sources.tables import spread
 
 LEDGER_COLUMNS = ("year", "month_year", "site_name", "material_class", "weight")
 
@@ -84,13 +83,7 @@ def _cell_at(cells: F.Column, pos: F.Column) -> F.Column:
     return F.when(~is_missing(value), value)
 
 
-# Largest number of current files whose header table is broadcast to every
-# task; a header row is a few hundred bytes, so this keeps the broadcast in
-# the tens of megabytes. Beyond it the join shuffles both sides on file_id.
-MAX_BROADCAST_FILES = 100_000
-
-
-def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=(), n_files: int | None = None) -> DataFrame:
+def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=()) -> DataFrame:
     """Data rows of current files with their row key and raw field texts.
 
     Returns ``source, source_rank, file_id, row_no, loaded_at, blank, key``,
@@ -98,16 +91,13 @@ def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=(), n_files:
     ``extra`` headers; repeated copies of one ``(file_id, row_no)`` are still
     present. ``headers`` comes from ``with_positions``. The texts are read
     from the cells by position, so filters on them never re-evaluate the key;
-    ``blank`` comes from the raw cells for the same reason. ``n_files``, the
-    number of current files, decides whether the header table is broadcast.
+    ``blank`` comes from the raw cells for the same reason.
     """
-    data = spread(pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at"))
+    data = pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at")
     per_file = headers.select(
         "file_id", "source", "source_rank", "headers",
         *[f"{t}_pos" for _, t in TEXT_FIELDS], *[f"{h}_pos" for h in extra],
     )
-    if n_files is not None and n_files <= MAX_BROADCAST_FILES:
-        per_file = F.broadcast(per_file)
     cells = F.col("cells")
     return data.join(per_file, "file_id").select(
         "source",

@@ -248,7 +248,7 @@ def ledger_incremental_append(spark: SparkSession, base: str, batches: int = 4,
     files, rows = tables.workbook_files(spark, base), tables.pickup_rows(spark, base)
     store = store or fresh_store(spark, base, "incremental")
     for lo, hi, last in batch_bounds(files, batches):
-        store.merge(files.where(in_span(lo, hi, last)), rows)
+        store.merge(files.where(in_span(lo, hi, last)), rows, wait_for_headers=not last)
     return store.ledger()
 
 
@@ -271,6 +271,6 @@ def source_upsert(spark: SparkSession, base: str, store: LedgerStore | None = No
     )
     is_new = F.col("source").startswith(files_ops.PICKUP_PREFIX) & (F.col("versions") >= 2) & (F.col("rn") == 1)
     store = store or fresh_store(spark, base, "upsert")
-    store.merge(ranked.where(~is_new).drop("rn", "versions"), rows)
+    store.merge(ranked.where(~is_new).drop("rn", "versions"), rows, wait_for_headers=True)
     store.merge(ranked.where(is_new).drop("rn", "versions"), rows)
     return store.ledger()

@@ -101,12 +101,7 @@ class PickupLedger:
     def aligned_with(self, *extra: str) -> DataFrame:
         """Aligned data rows, also carrying the raw cells under ``extra`` normalised headers."""
         positioned = ledger_ops.with_positions(self.headers, self.names, extra)
-        return ledger_ops.aligned_rows(self.rows, positioned, extra, self.n_files)
-
-    @property
-    def n_files(self) -> int:
-        """Number of current files (a count over the small workbook-version table)."""
-        return self._memo("n_files", lambda: self.current.count())
+        return ledger_ops.aligned_rows(self.rows, positioned, extra)
 
     @property
     def aligned(self) -> DataFrame:

@@ -43,17 +43,3 @@ def biowaste_log(spark: SparkSession, base: str) -> DataFrame:
 
 def or_case_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, OR_CASE_LOG)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan has fewer splits.
-
-    A landing table that arrives as a few large row groups would otherwise
-    leave most cores idle during per-row work; on a cluster reading many
-    files the scan already has more splits than cores and this is a no-op.
-    Call it after column pruning so only the needed columns move.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
