@@ -7,21 +7,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder of this run's own in `spark.checkpoint.dir`."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
-    return folder
+    return f"{folder.rstrip('/')}/corpus-{uuid4().hex}"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once and kept as a reliable checkpoint that survives lost executors."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(_checkpoint_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder of this run's own beside the checkpoints."""
-    return f"{_checkpoint_folder(spark).rstrip('/')}/corpus-{uuid4().hex}"
+    """`rows`, computed once and kept as a compressed table that survives lost executors."""
+    path = shared_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
