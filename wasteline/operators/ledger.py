@@ -215,8 +215,8 @@ def dimension_values(ledger: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    sites = ledger.select(F.lit("site").alias("dimension"), F.col("site_name").alias("value"))
-    classes = ledger.select(F.lit("class").alias("dimension"), F.col("material_class").alias("value"))
-    values = sites.unionByName(classes).where(is_real_label("value")).distinct()
+    pairs = ledger.select("site_name", "material_class").distinct()
+    sides = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in (("site", "site_name"), ("class", "material_class"))]
+    values = pairs.select(F.inline(F.array(*sides))).where(is_real_label("value")).distinct()
     w = Window.partitionBy("dimension").orderBy("value")
     return values.select("dimension", "value", F.row_number().over(w).cast("int").alias("position"))

@@ -6,9 +6,8 @@ on the map side, one small shuffle on the grouping keys) and applies
 windows or dense-grid completion only to the aggregated, label- or
 month-sized result.
 
-Dense grids (every year x every domain class, every site x class) are built
-by exploding the domain values, which are collected once with an explicit
-size bound, instead of joining tables without a key.
+Dense grids (every year x every domain class, every site x class) start from
+a distributed table of labels, each of which expands to its own cells.
 """
 
 from __future__ import annotations
@@ -23,14 +22,6 @@ from wasteline.functions.text import is_real_label
 
 # Years of the annual grid unless the caller lists others.
 DEFAULT_YEARS = ("2024", "2025", "2026")
-# Upper bound on the values of one selector domain that may be collected to
-# the Spark driver to build a dense grid (the same bound Spark uses for pivots).
-MAX_DOMAIN_VALUES = 10000
-
-
-class DomainTooLargeError(ValueError):
-    """A selector domain is too large to expand into a dense grid."""
-
 
 def filter_selection(ledger: DataFrame, site: str | None = None, material: str | None = None) -> DataFrame:
     """Rows of one selector state. ``None`` means all; strings match exactly."""
@@ -41,39 +32,18 @@ def filter_selection(ledger: DataFrame, site: str | None = None, material: str |
     return ledger
 
 
-def domain_list(domains: DataFrame, dimension: str, limit: int = MAX_DOMAIN_VALUES) -> list[str]:
-    """Values of one domain in position order, collected with a size bound."""
-    rows = (
-        domains.where(F.col("dimension") == dimension)
-        .orderBy("position")
-        .select("value")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise DomainTooLargeError(f"{dimension} domain has more than {limit} values")
-    return [r["value"] for r in rows]
-
-
-def domain_lists(domains: DataFrame, limit: int = MAX_DOMAIN_VALUES) -> dict[str, list[str]]:
-    """Both domains in position order from one job, each with a size bound."""
-    rows = (
-        domains.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("dimension")))
-        .where(F.col("position") <= limit + 1)
-        .orderBy("dimension", "position")
-        .select("dimension", "value", "n")
-        .collect()
-    )
-    out: dict[str, list[str]] = {"site": [], "class": []}
-    for r in rows:
-        if r["n"] > limit:
-            raise DomainTooLargeError(f"{r['dimension']} domain has more than {limit} values")
-        out.setdefault(r["dimension"], []).append(r["value"])
-    return out
+def labels(ledger: DataFrame, column: str) -> DataFrame:
+    """The selector domain of ``column``: its distinct real labels, in no order."""
+    return ledger.select(column).where(is_real_label(column)).distinct()
+
+
+def _text_array(values: Sequence[str]) -> F.Column:
+    return F.array(*[F.lit(str(v)) for v in values]).cast("array<string>")
 
 
-def _lit_array(values: Sequence[str | None]) -> F.Column:
-    return F.array(*[F.lit(v).cast("string") for v in values]) if values else F.array().cast("array<string>")
+def _all_values(domain: DataFrame) -> F.Column:
+    """Every value of a one-column domain as an array, computed once by a scalar subquery."""
+    return domain.agg(F.collect_list(domain.columns[0])).scalar()
 
 
 def total_weight(selected: DataFrame) -> DataFrame:
@@ -109,31 +79,10 @@ def annual_totals(selected: DataFrame) -> DataFrame:
     )
 
 
-def annual_grid(
-    selected: DataFrame, classes: Sequence[str], years: Sequence[str] = DEFAULT_YEARS, by: Sequence[str] = ()
-) -> DataFrame:
-    """Sparse sums per (``by``, year, class) over listed years and domain classes only."""
-    years = [str(y) for y in years]
-    return (
-        selected.where(F.col("year").isin(*years) & F.col("material_class").isin(*classes))
-        .groupBy(*by, "year", "material_class")
-        .agg(F.sum("weight").alias("w"))
-    )
-
-
-def dense_year_class(keys: DataFrame, classes: Sequence[str], years: Sequence[str]) -> DataFrame:
-    """Expand each key row to every ``year x class`` cell by exploding literal arrays."""
-    return keys.select(
-        "*", F.explode(_lit_array([str(y) for y in years])).alias("year")
-    ).select("*", F.explode(_lit_array(list(classes))).alias("material_class"))
-
-
-def selection_grid(
-    selected: DataFrame, classes: Sequence[str], years: Sequence[str] = DEFAULT_YEARS
-) -> DataFrame:
+def selection_grid(selected: DataFrame, classes: DataFrame, years: Sequence[str] = DEFAULT_YEARS) -> DataFrame:
     """``year, material_class, weight`` for every listed year and domain class."""
-    sums = annual_grid(selected, classes, years)
-    cells = dense_year_class(selected.sparkSession.range(1).select(), classes, years)
+    cells = classes.select(F.explode(_text_array(years)).alias("year"), "material_class")
+    sums = selected.groupBy("year", "material_class").agg(F.sum("weight").alias("w"))
     return cells.join(sums, ["year", "material_class"], "left").select(
         "year", "material_class", F.coalesce("w", F.lit(0.0)).cast("double").alias("weight")
     )
@@ -150,11 +99,11 @@ def annual_pivot(grid: DataFrame, domains: DataFrame, years: Sequence[str] = DEF
     return classes.join(pivoted, "material_class", "left").select("material_class", *cols, "position")
 
 
-def all_selection_totals(ledger: DataFrame, sites: Sequence[str], classes: Sequence[str]) -> DataFrame:
+def all_selection_totals(ledger: DataFrame) -> DataFrame:
     """Totals for every (site or all) x (class or all) selector state.
 
     One aggregate with a CUBE over (site, class) computes every total in a
-    single pass; the dense key set is expanded from the two domains.
+    single pass; each site (and the null that stands for all) expands to every class.
     """
     cube = (
         ledger.cube("site_name", "material_class")
@@ -165,10 +114,10 @@ def all_selection_totals(ledger: DataFrame, sites: Sequence[str], classes: Seque
             "w",
         )
     )
-    spark = ledger.sparkSession
-    keys = spark.range(1).select(F.explode(_lit_array([*sites, None])).alias("site")).select(
-        "site", F.explode(_lit_array([*classes, None])).alias("material")
-    )
+    every = ledger.sparkSession.range(1).select(F.lit(None).cast("string").alias("site"))
+    sites = labels(ledger, "site_name").withColumnRenamed("site_name", "site").unionByName(every)
+    materials = F.concat(_all_values(labels(ledger, "material_class")), F.array(F.lit(None).cast("string")))
+    keys = sites.select("site", F.explode(materials).alias("material"))
     joined = keys.join(
         cube,
         keys["site"].eqNullSafe(cube["site"]) & keys["material"].eqNullSafe(cube["material"]),
@@ -187,20 +136,14 @@ def site_monthly_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def site_class_annual(
-    ledger: DataFrame, sites: Sequence[str], classes: Sequence[str], years: Sequence[str] = DEFAULT_YEARS
-) -> DataFrame:
+def site_class_annual(ledger: DataFrame, years: Sequence[str] = DEFAULT_YEARS) -> DataFrame:
     """Dense ``site x year x class`` grid over the domains."""
-    years = [str(y) for y in years]
-    sums = (
-        ledger.where(
-            F.col("year").isin(*years) & F.col("material_class").isin(*classes) & F.col("site_name").isin(*sites)
-        )
-        .groupBy("site_name", "year", "material_class")
-        .agg(F.sum("weight").alias("w"))
+    sums = ledger.groupBy("site_name", "year", "material_class").agg(F.sum("weight").alias("w"))
+    keys = (
+        labels(ledger, "site_name")
+        .select("site_name", F.explode(_text_array(years)).alias("year"))
+        .select("*", F.explode(_all_values(labels(ledger, "material_class"))).alias("material_class"))
     )
-    spark = ledger.sparkSession
-    keys = dense_year_class(spark.range(1).select(F.explode(_lit_array(list(sites))).alias("site_name")), classes, years)
     return keys.join(sums, ["site_name", "year", "material_class"], "left").select(
         "site_name", "year", "material_class", F.coalesce("w", F.lit(0.0)).cast("double").alias("weight")
     )
@@ -261,17 +204,12 @@ def class_share_by_year(ledger: DataFrame) -> DataFrame:
     )
 
 
-def yearly_class_change(ledger: DataFrame, classes: Sequence[str]) -> DataFrame:
+def yearly_class_change(ledger: DataFrame) -> DataFrame:
     """Year-over-year change per domain class over every year between the first and last."""
-    bounds = ledger.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        years: list[str] = []
-    else:
-        years = [f"{y:04d}" for y in range(int(bounds["lo"]), int(bounds["hi"]) + 1)]
-    sums = annual_totals(ledger.where(F.col("material_class").isin(*classes))).select(
-        "year", "material_class", F.col("weight").alias("w")
-    )
-    keys = dense_year_class(ledger.sparkSession.range(1).select(), classes, years)
+    span = ledger.agg(F.sequence(F.min("year").cast("int"), F.max("year").cast("int"))).scalar()
+    keys = labels(ledger, "material_class").select("material_class", F.explode(span).alias("y"))
+    keys = keys.select("material_class", F.lpad(F.col("y").cast("string"), 4, "0").alias("year"))
+    sums = annual_totals(ledger).select("year", "material_class", F.col("weight").alias("w"))
     dense = keys.join(sums, ["year", "material_class"], "left").select(
         "material_class", "year", F.coalesce("w", F.lit(0.0)).cast("double").alias("weight")
     )
@@ -279,59 +217,37 @@ def yearly_class_change(ledger: DataFrame, classes: Sequence[str]) -> DataFrame:
     return dense.withColumn("prev_weight", prev).withColumn("change", F.col("weight") - F.col("prev_weight"))
 
 
-def summary_rows(
-    selected: DataFrame, classes: Sequence[str], years: Sequence[str] = DEFAULT_YEARS
-) -> DataFrame:
+def summary_rows(selected: DataFrame, classes: DataFrame, years: Sequence[str] = DEFAULT_YEARS) -> DataFrame:
     """Total, monthly trend and annual grid of one selection in one pass.
 
-    A single aggregate with GROUPING SETS ((), (month_year), (year, class))
-    reads the selection once; the grid is then made dense over the listed
-    years and domain classes.
+    The selection is summed once per month and class. Each sum then counts
+    towards the total, its month and its grid cell. Zero rows for the total
+    and for every listed year and domain class make the result dense.
     """
-    years = [str(y) for y in years]
-    in_grid = F.col("year").isin(*years) & F.col("material_class").isin(*classes)
-    sets = selected.withColumn("grid_year", F.when(in_grid, F.col("year"))).withColumn(
-        "grid_class", F.when(in_grid, F.col("material_class"))
-    )
-    agg = (
-        sets.groupingSets([[], ["month_year"], ["grid_year", "grid_class"]], "month_year", "grid_year", "grid_class")
-        .agg(F.sum("weight").alias("w"), F.grouping_id().alias("g"))
-    )
-    # grouping_id bits (month_year, grid_year, grid_class): 7 = total, 3 = month, 4 = grid cell.
-    # The grouping sets emit no total row for an empty selection, so the
-    # total is re-aggregated globally with a zero row to always give one row.
-    spark = selected.sparkSession
-    total = (
-        agg.where(F.col("g") == 7)
-        .select(F.col("w").alias("weight"))
-        .unionByName(spark.range(1).select(F.lit(0.0).alias("weight")))
-        .agg(F.sum("weight").cast("double").alias("weight"))
-        .select(
-            F.lit("total").alias("kind"),
-            F.lit(None).cast("string").alias("key1"),
-            F.lit(None).cast("string").alias("key2"),
-            "weight",
-            format_quantity("weight").alias("displayed"),
+    none = F.lit(None).cast("string")
+
+    def part(kind, key1, key2, weight, listed):
+        fields = {"kind": F.lit(kind), "key1": key1, "key2": key2, "weight": weight, "listed": F.lit(listed)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    sums = selected.groupBy("year", "month_year", "material_class").agg(F.sum("weight").cast("double").alias("w"))
+    counted = sums.select(
+        F.inline(
+            F.array(
+                part("total", none, none, F.col("w"), True),
+                part("month", F.col("month_year"), none, F.col("w"), True),
+                part("grid", F.col("year"), F.col("material_class"), F.col("w"), False),
+            )
         )
     )
-    months = agg.where(F.col("g") == 3).select(
-        F.lit("month").alias("kind"),
-        F.col("month_year").alias("key1"),
-        F.lit(None).cast("string").alias("key2"),
-        F.col("w").cast("double").alias("weight"),
-    ).withColumn("displayed", format_whole("weight"))
-    cells = agg.where((F.col("g") == 4) & F.col("grid_year").isNotNull()).select(
-        F.col("grid_year").alias("year"), F.col("grid_class").alias("material_class"), "w"
-    )
-    grid = (
-        dense_year_class(spark.range(1).select(), classes, years)
-        .join(cells, ["year", "material_class"], "left")
-        .select(
-            F.lit("grid").alias("kind"),
-            F.col("year").alias("key1"),
-            F.col("material_class").alias("key2"),
-            F.coalesce("w", F.lit(0.0)).cast("double").alias("weight"),
-            F.lit(None).cast("string").alias("displayed"),
-        )
+    zero = F.lit(0.0)
+    total = selected.sparkSession.range(1).select(F.inline(F.array(part("total", none, none, zero, True))))
+    cells = classes.select("material_class", F.explode(_text_array(years)).alias("year"))
+    cells = cells.select(F.inline(F.array(part("grid", F.col("year"), F.col("material_class"), zero, True))))
+    rows = counted.unionByName(total).unionByName(cells).groupBy("kind", "key1", "key2")
+    shown = F.when(F.col("kind") == "total", format_quantity("weight")).when(F.col("kind") == "month", format_whole("weight"))
+    return (
+        rows.agg(F.sum("weight").alias("weight"), F.max("listed").alias("listed"))
+        .where("listed")
+        .select("kind", "key1", "key2", "weight", shown.alias("displayed"))
     )
-    return total.unionByName(months).unionByName(grid)

@@ -27,7 +27,7 @@ from wasteline.operators import efficiency as eff
 from wasteline.operators import ledger as ledger_ops
 from wasteline.operators import summary as S
 from wasteline.plans.pickups import PickupLedger
-from wasteline.session import work_dir
+from wasteline.session import ensure_checkpoint_dir, work_dir
 from wasteline.sources import publish, tables
 
 log = logging.getLogger(__name__)
@@ -108,13 +108,13 @@ def series_document_of(index: DataFrame) -> DataFrame:
 def publish_index(spark: SparkSession, base: str, root: str) -> dict[str, int]:
     """Build the efficiency index and publish it; fails without writing when the join is empty."""
     bio, cases = tables.biowaste_log(spark, base), tables.or_case_log(spark, base)
-    index = eff.efficiency_index(bio, cases)
+    ensure_checkpoint_dir(spark)
+    # month-sized, and kept so that checking and writing it compute it once
+    index = eff.efficiency_index(bio, cases).checkpoint()
+    eff.require_overlap(index, bio, cases)
     run = publish.RunWriter.start(spark, root, INDEX_OUTPUT)
     written = run.write(index, "series")
     series = spark.read.parquet(f"{run.path}/series")
-    if written == 0:
-        # the uncommitted run folder stays invisible to readers
-        eff.require_overlap(series, bio, cases)
     run.write(series_document_of(series), "document", fmt="text", single_file=True)
     run.commit({"index": written})
     log.info("published index run %s with %d rows", run.run_id, written)
@@ -158,7 +158,7 @@ def ledger_document(spark: SparkSession, base: str) -> DataFrame:
     label-sized domain arrays are gathered into one row.
     """
     ledger = PickupLedger.load(spark, base)
-    d = ledger.domains
+    d = ledger.checkpointed_domains()
     arrays = d.groupBy().agg(
         F.array_sort(F.collect_list(F.when(F.col("dimension") == "class", F.col("value")))).alias("material_classes"),
         F.array_sort(F.collect_list(F.when(F.col("dimension") == "site", F.col("value")))).alias("site_locations"),
@@ -167,7 +167,7 @@ def ledger_document(spark: SparkSession, base: str) -> DataFrame:
         F.lit("domains").alias("part"),
         F.to_json(F.struct("material_classes", "site_locations")).alias("document"),
     )
-    records = ledger.records.select(
+    records = ledger.checkpointed_records().select(
         F.lit("record").alias("part"),
         F.to_json(F.struct(*[F.col(c).alias(n) for c, n in LEDGER_DISPLAY])).alias("document"),
     )
@@ -184,13 +184,14 @@ def sustainability_summary(
 ) -> DataFrame:
     """Total, monthly trend and annual grid of one selection, read from the published ledger.
 
-    Publishes a fresh ledger run for ``base`` and reads it back, so the page
-    computation never touches the raw rows; domains come from the unfiltered
-    published ledger.
+    Reads the newest published run, and publishes one first only where none
+    exists, so the page computation never touches the raw rows; domains come
+    from the unfiltered published ledger.
     """
     root = root or default_root(spark, base)
-    publish_ledger(spark, base, root)
+    if publish.latest_run_path(spark, root, LEDGER_OUTPUT) is None:
+        publish_ledger(spark, base, root)
     records = read_published_ledger(spark, root)
     domains = publish.read_latest(spark, root, LEDGER_OUTPUT, "domains")
-    classes = S.domain_list(domains, "class")
+    classes = domains.where("dimension = 'class'").select(F.col("value").alias("material_class"))
     return S.summary_rows(S.filter_selection(records, site, material), classes, years)

@@ -48,10 +48,8 @@ def selection_annual_grid(
     years: Sequence[str] = S.DEFAULT_YEARS,
 ) -> DataFrame:
     """Dense year x domain-class grid of one selection."""
-    ledger = _ledger(spark, base)
-    records = ledger.checkpointed_records()
-    classes = S.domain_list(ledger.checkpointed_domains(), "class")
-    return S.selection_grid(S.filter_selection(records, site, material), classes, years)
+    records = _ledger(spark, base).checkpointed_records()
+    return S.selection_grid(S.filter_selection(records, site, material), S.labels(records, "material_class"), years)
 
 
 def filtered_records(
@@ -75,16 +73,13 @@ def annual_class_pivot(spark: SparkSession, base: str, years: Sequence[str] = S.
     """The unfiltered annual grid as one row per domain class with a column per year."""
     ledger = _ledger(spark, base)
     records, domains = ledger.checkpointed_records(), ledger.checkpointed_domains()
-    classes = S.domain_list(domains, "class")
-    grid = S.selection_grid(records, classes, years)
+    grid = S.selection_grid(records, S.labels(records, "material_class"), years)
     return S.annual_pivot(grid, domains, years)
 
 
 def all_selection_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals for every selector state: each site or all, by each class or all."""
-    ledger = _ledger(spark, base)
-    lists = S.domain_lists(ledger.checkpointed_domains())
-    return S.all_selection_totals(ledger.checkpointed_records(), lists["site"], lists["class"])
+    return S.all_selection_totals(_ledger(spark, base).checkpointed_records())
 
 
 def site_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -94,14 +89,12 @@ def site_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def site_class_annual(spark: SparkSession, base: str, years: Sequence[str] = S.DEFAULT_YEARS) -> DataFrame:
     """The dense year x class grid for every domain site."""
-    ledger = _ledger(spark, base)
-    lists = S.domain_lists(ledger.checkpointed_domains())
-    return S.site_class_annual(ledger.checkpointed_records(), lists["site"], lists["class"], years)
+    return S.site_class_annual(_ledger(spark, base).checkpointed_records(), years)
 
 
 def top_sites(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k heaviest sites of each year with their share of the year."""
-    return S.top_sites(_ledger(spark, base).records, k)
+    return S.top_sites(_ledger(spark, base).checkpointed_records(), k)
 
 
 def monthly_weight_change(spark: SparkSession, base: str) -> DataFrame:
@@ -116,17 +109,15 @@ def class_share_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 def yearly_class_change(spark: SparkSession, base: str) -> DataFrame:
     """Year-over-year change of pounds per domain class."""
-    ledger = _ledger(spark, base)
-    records = ledger.checkpointed_records()
-    return S.yearly_class_change(records, S.domain_list(ledger.checkpointed_domains(), "class"))
+    return S.yearly_class_change(_ledger(spark, base).checkpointed_records())
 
 
 def label_variants(spark: SparkSession, base: str) -> DataFrame:
     """Site and class labels that differ only in case or inner spacing."""
     records = _ledger(spark, base).records
+    sides = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("label")) for d, c in (("site", "site_name"), ("class", "material_class"))]
     labels = (
-        records.select(F.lit("site").alias("dimension"), F.col("site_name").alias("label"), "weight")
-        .unionByName(records.select(F.lit("class").alias("dimension"), F.col("material_class").alias("label"), "weight"))
+        records.select(F.inline(F.array(*sides)), "weight")
         .where(is_real_label("label"))
         .groupBy("dimension", "label")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("weight").cast("double").alias("weight"))
@@ -171,18 +162,6 @@ def approx_weight_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
     )
 
 
-def sustainability_summary_of(
-    ledger: DataFrame,
-    domains: DataFrame,
-    site: str | None = DEFAULT_SITE,
-    material: str | None = None,
-    years: Sequence[str] = S.DEFAULT_YEARS,
-) -> DataFrame:
-    """Total, monthly trend and annual grid of one selection of a (published) ledger."""
-    classes = S.domain_list(domains, "class")
-    return S.summary_rows(S.filter_selection(ledger, site, material), classes, years)
-
-
 def site_class_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Monthly pounds and rows for every (site, class) label pair present.
 
