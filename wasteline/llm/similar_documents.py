@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteline.llm.components import connected_components
-from wasteline.llm.shingles import mix, shingle_hashes, words_of
+from wasteline.llm.shingles import mix, shingle_hashes
 from wasteline.llm.tables import stored
 
 #: Pairs link at an intersection of at least SHARE percent of the union.
@@ -80,7 +80,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, digests, found = [], [], []
             for text in batch.column(1):
-                hashes = np.unique(shingle_hashes(words_of(text.as_py())))
+                hashes = np.unique(shingle_hashes(text.as_py()))
                 sizes.append(len(hashes))
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                 found.append([{"band": b, "keys": k.view(np.int64), "bits": s} for b, k, s in sketches(hashes)])
@@ -144,7 +144,7 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes(words_of(t.as_py()))).tobytes() for t in batch.column(1)]
+            sets = [np.unique(shingle_hashes(t.as_py())).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
     @F.arrow_udf("boolean")
