@@ -122,6 +122,18 @@ def test_repeated_passages_are_located(spark):
     assert (row.doc_id, row.start, row.end, row.other_id, row.other_start, row.other_end) == (1, 0, 80, 0, 100, 180)
 
 
+@pytest.mark.parametrize("holders", [1, 20])
+def test_repeated_passages_are_found_among_holders_of_their_halves(spark, holders):
+    shared = words(20, 60)
+    texts = {500: words(21, 40) + shared, 501: shared + words(22, 40)}
+    for k in range(holders):
+        for doc_id, half in [(k, shared[:30]), (900 + k, shared[:30]), (100 + k, shared[30:]), (800 + k, shared[30:])]:
+            texts[doc_id] = words(1000 + doc_id, 40) + half + words(3000 + doc_id, 40)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    (row,) = repeated_passages(docs).collect()
+    assert (row.doc_id, row.start, row.end, row.other_id, row.other_start, row.other_end) == (501, 0, 60, 500, 40, 100)
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
