@@ -14,8 +14,9 @@ from wasteline.llm.chat_examples import conversation_digests, training_examples,
 from wasteline.llm.contamination import benchmark_passages, item_words
 from wasteline.llm.nearest_vectors import nearest
 from wasteline.llm.personal_data import SpanClassifier, find_personal_data, redacted
-from wasteline.llm.repeated_passages import repeated_passages
+from wasteline.llm.repeated_passages import repeated_passages, shared_passages
 from wasteline.llm.sequence_packing import pack_pieces, token_pieces
+from wasteline.llm.shingles import shingle_hashes
 from wasteline.llm.similar_documents import similar_groups
 from wasteline.llm.token_counts import context_limits, length_histogram
 from wasteline.llm.token_matrices import token_matrices
@@ -134,6 +135,18 @@ def test_repeated_passages_are_found_among_holders_of_their_halves(spark, holder
     assert (row.doc_id, row.start, row.end, row.other_id, row.other_start, row.other_end) == (501, 0, 60, 500, 40, 100)
 
 
+def passages_of(a, b):
+    return [found[:4] for found in shared_passages(shingle_hashes(" ".join(a)), shingle_hashes(" ".join(b)))]
+
+
+def test_passages_reach_across_changes_that_leave_them_similar():
+    shared = words(30, 90)
+    changed = [*shared[:45], "new", *shared[46:49], "new", *shared[50:]]
+    assert passages_of(words(31, 20) + shared, changed + words(32, 20)) == [(20, 110, 0, 90)]
+    assert passages_of(shared, shared[:45] + words(33, 4) + shared[45:]) == [(0, 90, 0, 94)]
+    assert passages_of(shared[:45] + words(34, 40) + shared[45:], shared) == []
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
