@@ -147,6 +147,15 @@ def test_passages_reach_across_changes_that_leave_them_similar():
     assert passages_of(shared[:45] + words(34, 40) + shared[45:], shared) == []
 
 
+def test_passages_with_repeated_lines_are_whole():
+    line, shared = words(40, 12), words(41, 43)
+    text = line + words(42, 30) + line + shared
+    assert passages_of(text, words(43, 20) + line + shared) == [(42, 97, 20, 75)]
+    twice = line + shared + words(44, 100) + line + shared
+    assert sorted(passages_of(twice, line + shared)) == [(0, 55, 0, 55), (155, 210, 0, 55)]
+    assert passages_of(["same"] * 200, ["same"] * 200) == [(0, 200, 0, 200)]
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
