@@ -14,7 +14,7 @@ from wasteline.llm.chat_examples import conversation_digests, training_examples,
 from wasteline.llm.contamination import benchmark_passages, item_words
 from wasteline.llm.nearest_vectors import nearest
 from wasteline.llm.personal_data import SpanClassifier, find_personal_data, redacted
-from wasteline.llm.repeated_passages import repeated_passages, shared_passages
+from wasteline.llm.repeated_passages import repeated_passages, shared_passages, smallest_shingles
 from wasteline.llm.sequence_packing import pack_pieces, token_pieces
 from wasteline.llm.shingles import shingle_hashes
 from wasteline.llm.similar_documents import similar_groups
@@ -156,6 +156,17 @@ def test_passages_with_repeated_lines_are_whole():
     assert passages_of(["same"] * 200, ["same"] * 200) == [(0, 200, 0, 200)]
 
 
+def test_near_identical_passages_share_smallest_shingles():
+    agree = []
+    for k in range(1000):
+        shared = words(5000 + k, 51)
+        changed = [*shared[:25], "new", *shared[26:]]
+        sides = [smallest_shingles(shingle_hashes(" ".join(words(s + k, 60) + t + words(s + 2000 + k, 60))), 46) for s, t in ((10000, shared), (20000, changed))]
+        agree.append(sum(len(np.intersect1d(x, y)) > 0 for x, y in zip(*sides)))
+    agree = np.array(agree)
+    assert (agree > 0).mean() >= 0.995 and (agree > 1).mean() >= 0.99
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
