@@ -82,8 +82,16 @@ class Groups(NamedTuple):
 
 
 def _summed(a: np.ndarray, b: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, place = np.unique(a << 32 | b, return_inverse=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(place, n, len(pairs)).astype(np.int64)
+    """Each pair of ids once, with the sum of its n, or its frequency."""
+    pairs = a << 32 | b
+    if n is None:
+        pairs.sort()
+    else:
+        order = pairs.argsort()
+        pairs, n = pairs[order], n[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    n = np.diff(first, append=len(pairs)) if n is None else np.add.reduceat(n, first) if len(n) else n
+    return pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, n
 
 
 @lru_cache(maxsize=None)
@@ -95,19 +103,22 @@ def closed_groups(run: Run) -> Groups:
     """The groups of a run that begins behind a common end and ends at one."""
     if not len(run.a):
         return Groups("", np.zeros(3, np.int64), *NO_TOKENS[:3])
-    ends = run.common_ends()
-    group_a, group_b = np.searchsorted(ends, run.a_ends), np.searchsorted(ends, run.b_ends)
-    last_a, last_b = (np.isin(tokens, ends, assume_unique=True) for tokens in (run.a_ends, run.b_ends))
+    # one entry per byte at which a token ends: 1 for a, 2 for b, 3 for both; a token of each lies before it
+    start = min(run.a_ends[0], run.b_ends[0])
+    marks = np.zeros(run.a_ends[-1] - start + 1, np.uint8)
+    marks[run.a_ends - start] = 1
+    marks[run.b_ends - start] += 2
+    marks = marks[marks > 0]
+    ends_a, ends_b, closes = (marks & 1).astype(bool), marks > 1, marks == 3
+    at_a, at_b, group = (ends.cumsum() - ends for ends in (ends_a, ends_b, closes))
     # within each group the ids of a come first; each id is followed by a comma or by what ends its row of ids
-    order = np.zeros(len(run.a) + len(run.b), np.int64)
-    order[np.arange(len(run.a)) + np.searchsorted(group_b, group_a)] = run.a * 3 + last_a
-    order[np.arange(len(run.b)) + np.searchsorted(group_a, group_b, "right")] = run.b * 3 + last_b * 2
+    before_b, through_a = np.append(0, at_b[closes] + 1), at_a[closes] + 1
+    order = np.empty(len(run.a) + len(run.b), np.int64)
+    order[at_a[ends_a] + before_b[group[ends_a]]] = run.a * 3 + closes[ends_a]
+    order[at_b[ends_b] + through_a[group[ends_b]]] = run.b * 3 + closes[ends_b] * 2
     numerals = _numerals(int(order.max() // 3).bit_length())
     text = "".join(map(numerals.__getitem__, order.tolist()))[:-1]
-    # between neighbouring ends, of whichever tokenizer, lies the overlap of one token of each
-    every = np.union1d(run.a_ends, run.b_ends)
-    links = run.a[np.searchsorted(run.a_ends, every)], run.b[np.searchsorted(run.b_ends, every)]
-    return Groups(text, np.array([len(ends), len(run.a), len(run.b)]), *_summed(*links))
+    return Groups(text, np.array([len(through_a), len(run.a), len(run.b)]), *_summed(run.a[at_a], run.b[at_b]))
 
 
 class Fragment(NamedTuple):
