@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wasteline.functions.text import normalize_header
+from wasteline.functions.text import is_missing, normalize_header
 
 # Canonical ledger columns and the normalised header each one is resolved from.
 TARGETS = (
@@ -30,11 +30,16 @@ class HeaderResolutionError(ValueError):
     """A required ledger column matches no header of any current file."""
 
 
+class HeaderCollisionError(ValueError):
+    """Columns of one file have the same normalised header."""
+
+
 def file_headers(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
     """One row per current file: ``file_id, source, [source_rank,] raw_headers, headers``.
 
     ``headers`` are the normalised names, left to right; a null or empty
-    header becomes ''. Repeated copies of a header row collapse to one.
+    header becomes ''. Repeated copies of a header row collapse to one. A
+    file without a header row has null ``raw_headers`` and no ``headers``.
     """
     header_rows = (
         pickup_rows.where(F.col("row_no") == 0)
@@ -42,13 +47,67 @@ def file_headers(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
         .agg(F.first("cells").alias("raw_headers"))
     )
     keep = [c for c in ("file_id", "source", "source_rank") if c in current.columns]
-    return header_rows.join(current.select(*keep), "file_id").select(
-        *keep,
-        "raw_headers",
-        F.transform("raw_headers", normalize_header).alias("headers"),
+    names = F.coalesce(F.transform("raw_headers", normalize_header), F.array().cast("array<string>"))
+    return current.select(*keep).join(header_rows, "file_id", "left").select(*keep, "raw_headers", names.alias("headers"))
+
+
+def numbered_repeats(headers: F.Column) -> F.Column:
+    """The names with the second and later columns of one name told apart, so that the first keeps it."""
+
+    def name(header: F.Column, place: F.Column) -> F.Column:
+        before = F.size(F.filter(F.slice(headers, 1, place), lambda other: other == header))
+        return F.when((before > 0) & (header != ""), F.concat(header, F.lit("\x00"), before.cast("string"))).otherwise(header)
+
+    return F.transform(headers, name)
+
+
+def colliding_names(headers: F.Column) -> F.Column:
+    """Names that two or more columns of a file share, each once, in code-point order."""
+    repeated = F.filter(headers, lambda h: (h != "") & (F.size(F.filter(headers, lambda other: other == h)) > 1))
+    return F.array_sort(F.array_distinct(repeated))
+
+
+def header_audit(headers: DataFrame, pickup_rows: DataFrame) -> DataFrame:
+    """Per current file, whether a ledger build can tell its columns apart.
+
+    ``headers`` counts named columns, ``colliding`` lists the names that
+    several columns share, and ``unnamed`` counts the cell positions that
+    hold values in some data row but have no header. ``ready`` files have a
+    header row and no colliding names.
+    """
+    names = headers.select("file_id", "headers")
+    unnamed = F.filter(
+        F.transform("cells", lambda v, i: F.when(~is_missing(v) & (F.coalesce(F.get("headers", i), F.lit("")) == ""), i)),
+        lambda i: i.isNotNull(),
+    )
+    places = (
+        pickup_rows.where(F.col("row_no") > 0)
+        .join(names, "file_id")
+        .select("file_id", F.explode(unnamed).alias("place"))
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("unnamed"))
+    )
+    has_header, colliding = F.col("raw_headers").isNotNull(), colliding_names(F.col("headers"))
+    return headers.join(places, "file_id", "left").select(
+        "source",
+        has_header.alias("has_header"),
+        F.size(F.filter("headers", lambda h: h != "")).cast("bigint").alias("headers"),
+        colliding.alias("colliding"),
+        F.coalesce("unnamed", F.lit(0)).cast("bigint").alias("unnamed"),
+        (has_header & (F.size(colliding) == 0)).alias("ready"),
     )
 
 
+def require_distinct_names(headers: DataFrame, shown: int = 20) -> None:
+    """Raise ``HeaderCollisionError`` naming sources and headers when columns of a file share a name."""
+    found = headers.select("source", colliding_names(F.col("headers")).alias("names")).where(F.size("names") > 0)
+    first = found.orderBy("source").limit(shown + 1).collect()
+    if first:
+        listed = "; ".join(f"{row['source']}: {', '.join(row['names'])}" for row in first[:shown])
+        raise HeaderCollisionError(f"columns share a header in {listed}{' and more' if len(first) > shown else ''}")
+
+
 def combined_header_list(headers: DataFrame) -> DataFrame:
     """Distinct non-empty normalised names with their first occurrence.
 

@@ -1,12 +1,14 @@
 """The clean pickup ledger: alignment, de-duplication and typed records.
 
 A data row is aligned by pairing each cell with its file's normalised header
-name. Its *row key* is the sorted array of ``(name, value)`` pairs of its
-non-missing cells. Two rows are equal in every aligned column, missing equal
-to missing and absent columns counting as missing, exactly when their row
-keys are equal. So de-duplication across files of different layouts is a
-plain group-by on the key: one shuffle, with map-side partial aggregation
-collapsing copies before they leave a task, whatever the share of one group.
+name. Its *row key* is a 128-bit digest of the ``(name, value)`` pairs of its
+non-missing cells. Two rows are equal in every aligned column, missing
+equal to missing and absent columns counting as missing, exactly when their
+row keys are equal. So de-duplication across files of different layouts is a
+plain group-by on 16 bytes and the typed fields: one shuffle, with map-side
+partial aggregation collapsing copies before they leave a task, whatever the
+share of one group. Cell texts stay where they were read, except those that
+a report on unreadable values needs.
 
 Cells compare as raw text before any cleaning, so rows that differ only in a
 ticket number or a trailing space both stay, while two identical lines in
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 from wasteline.functions.dates import month_key, parse_service_date, year_key
 from wasteline.functions.numbers import is_number_text, parse_number
-from wasteline.functions.text import clean_cell_label, is_missing, is_real_label
+from wasteline.functions.text import MISSING_LABEL, clean_cell_label, is_missing, is_real_label
+from wasteline.operators.headers import numbered_repeats
 
 LEDGER_COLUMNS = ("year", "month_year", "site_name", "material_class", "weight")
 
@@ -36,16 +39,18 @@ def distinct_data_rows(pickup_rows: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def row_key(names: F.Column, cells: F.Column) -> F.Column:
-    """Sorted ``(name, value)`` pairs of the non-missing cells of one row.
+    """Digest of the ``(name, value)`` pairs of the non-missing cells of one row, whatever their order.
 
     ``zip_with`` pads the shorter array with nulls (a cell beyond the header
-    gets the name ''); ``sort_array`` uses the native struct ordering, so no
-    comparator lambda runs per comparison.
+    gets the name ''). Each pair and then the row are hashed twice, from
+    different seeds, so short numbers are sorted and not texts.
     """
-    pairs = F.zip_with(
-        names, cells, lambda n, v: F.struct(F.coalesce(n, F.lit("")).alias("name"), v.alias("value"))
-    )
-    return F.sort_array(F.filter(pairs, lambda p: ~is_missing(p["value"])))
+
+    def digest(*values: F.Column) -> F.Column:
+        return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+    pairs = F.zip_with(names, cells, lambda n, v: F.when(~is_missing(v), digest(F.coalesce(n, F.lit("")), v)))
+    return digest(F.sort_array(pairs))
 
 
 def has_content(cells: F.Column) -> F.Column:
@@ -61,7 +66,6 @@ TEXT_FIELDS = (
     ("weight", "weight_text"),
 )
 TYPED_FIELDS = ("service_date", "weight", "site_name", "material_class")
-FIELDS = tuple(t for _, t in TEXT_FIELDS) + TYPED_FIELDS
 
 # Rows of one sheet are numbered far below this bound (spreadsheets stop at
 # 2**20 rows), so ``source rank * ROW_SPAN + row_no`` orders rows by
@@ -95,7 +99,7 @@ def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=()) -> DataFr
     """
     data = pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at")
     per_file = headers.select(
-        "file_id", "source", "source_rank", "headers",
+        "file_id", "source", "source_rank", numbered_repeats(F.col("headers")).alias("headers"),
         *[f"{t}_pos" for _, t in TEXT_FIELDS], *[f"{h}_pos" for h in extra],
     )
     cells = F.col("cells")
@@ -112,46 +116,50 @@ def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=()) -> DataFr
     )
 
 
-def cell(key: F.Column | str, name: str | None) -> F.Column:
-    """The raw text of aligned column ``name`` in a row key; null when missing or absent."""
-    key = F.col(key) if isinstance(key, str) else key
-    if name is None:
-        return F.lit(None).cast("string")
-    return F.get(F.filter(key, lambda p: p["name"] == F.lit(name)), 0)["value"]
-
-
-def with_clean_fields(rows: DataFrame) -> DataFrame:
+def with_clean_fields(rows: DataFrame, no_site: str = MISSING_LABEL, no_class: str = MISSING_LABEL) -> DataFrame:
     """Add the typed ledger fields parsed from the raw field texts.
 
     ``service_date`` is null when the date does not parse; ``weight`` is 0
-    for a missing or non-numeric text; labels are 'nan' when missing.
+    for a missing or non-numeric text; missing labels become ``no_site`` and
+    ``no_class``.
     """
     return (
         rows.withColumn("service_date", parse_service_date("date_text"))
         .withColumn("weight", parse_number("weight_text"))
-        .withColumn("site_name", clean_cell_label("site_text"))
-        .withColumn("material_class", clean_cell_label("class_text"))
+        .withColumn("site_name", clean_cell_label("site_text", no_site))
+        .withColumn("material_class", clean_cell_label("class_text", no_class))
     )
 
 
-def distinct_rows(aligned: DataFrame, extra=()) -> DataFrame:
-    """Non-blank distinct rows with their raw and typed fields: the de-duplicated ledger.
+def distinct_rows(aligned: DataFrame, extra=(), **labels: str) -> DataFrame:
+    """Non-blank distinct rows with their typed fields: the de-duplicated ledger.
 
     The fields are functions of the row, so they join the key as grouping
     columns; with no aggregate functions the de-duplication is a hash
     aggregate with a map-side partial step, whatever the share of one group.
+    ``labels`` are those of ``with_clean_fields``; as they are no part of the
+    key, they never make rows equal.
     """
-    rows = with_clean_fields(aligned.where(~F.col("blank")))
-    return rows.select("key", *FIELDS, *extra).distinct()
+    rows = with_clean_fields(aligned.where(~F.col("blank")), **labels)
+    return rows.select("key", *TYPED_FIELDS, *extra).distinct()
+
+
+def faulty_texts() -> list[F.Column]:
+    """The raw texts that reports show: all of an undated row, else a weight that is not a number."""
+    undated = F.col("service_date").isNull()
+    texts = [F.when(undated, F.col(t)).alias(t) for _, t in TEXT_FIELDS if t != "weight_text"]
+    return [*texts, F.when(undated | ~is_number_text("weight_text"), F.col("weight_text")).alias("weight_text")]
 
 
 def key_groups(aligned: DataFrame, extra=()) -> DataFrame:
     """Non-blank rows grouped by row key, with lineage and clean fields.
 
-    Returns ``key, rep_source, rep_row, copies, files, arrival`` plus
-    ``FIELDS``. The representative is the smallest ``(source, row_no)`` of
-    the group, ``copies`` counts distinct ``(file_id, row_no)`` rows,
-    ``files`` distinct files and ``arrival`` the earliest ``loaded_at``.
+    Returns ``key, rep_source, rep_row, copies, files, arrival``, the typed
+    fields, ``weighed`` (the weight cell holds a number), the raw texts of
+    ``faulty_texts`` and ``extra``. The representative is the smallest
+    ``(source, row_no)`` of the group, ``copies`` counts distinct
+    ``(file_id, row_no)`` rows, ``files`` distinct files and ``arrival`` the
+    earliest ``loaded_at``.
 
     Two hash-aggregation levels, each with a map-side partial step: per
     ``(key, file_id)`` (repeated copies of a row collapse before the
@@ -160,15 +168,16 @@ def key_groups(aligned: DataFrame, extra=()) -> DataFrame:
     representative is tracked as one number (see ``ROW_SPAN``) so that every
     aggregate buffer is fixed-width.
     """
-    rows = with_clean_fields(aligned.where(~F.col("blank"))).withColumn(
-        "rep_code", F.col("source_rank").cast("bigint") * F.lit(ROW_SPAN) + F.col("row_no")
+    rows = with_clean_fields(aligned.where(~F.col("blank"))).select(
+        "key", "file_id", "row_no", "loaded_at", *TYPED_FIELDS, *extra, *faulty_texts(),
+        is_number_text("weight_text").alias("weighed"),
+        (F.col("source_rank").cast("bigint") * F.lit(ROW_SPAN) + F.col("row_no")).alias("rep_code"),
     )
-    group = ["key", *FIELDS, *extra]
+    group = ["key", *TYPED_FIELDS, "weighed", *(t for _, t in TEXT_FIELDS), *extra]
     per_file = rows.groupBy(*group, "file_id").agg(
         F.min("rep_code").alias("rep_code"),
         F.count_distinct("row_no").alias("copies"),
         F.min("loaded_at").alias("arrival"),
-        F.min("source_rank").alias("source_rank"),
     )
     groups = per_file.groupBy(*group).agg(
         F.min("rep_code").alias("rep_code"),
@@ -201,11 +210,6 @@ def ledger_records(clean: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def weight_unreadable(clean: DataFrame) -> F.Column:
-    """True when the raw weight cell is present but not a decimal number."""
-    return F.col("weight_text").isNotNull() & ~is_number_text("weight_text")
-
-
 def dimension_values(ledger: DataFrame) -> DataFrame:
     """Sorted site and class domains: ``dimension, value, position``.
 

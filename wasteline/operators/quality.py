@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteline.functions.dates import month_key
-from wasteline.operators.ledger import cell, weight_unreadable
 
 
 def blank_rows(aligned: DataFrame) -> DataFrame:
@@ -26,14 +25,17 @@ def blank_rows(aligned: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_groups(groups: DataFrame, ticket_header: str = "ticket") -> DataFrame:
-    """Groups of two or more equal raw rows, located by their smallest (source, row_no)."""
+def duplicate_groups(groups: DataFrame) -> DataFrame:
+    """Groups of two or more equal raw rows, located by their smallest (source, row_no).
+
+    ``groups`` carry the cell under the header 'ticket'.
+    """
     return groups.where(F.col("copies") >= 2).select(
         F.col("rep_source").alias("first_source"),
         F.col("rep_row").alias("first_row"),
         "copies",
         "files",
-        cell("key", ticket_header).alias("ticket"),
+        "ticket",
     )
 
 
@@ -51,7 +53,7 @@ def undated_rows(groups: DataFrame) -> DataFrame:
 
 def weight_exceptions(groups: DataFrame) -> DataFrame:
     """Published rows whose weight text is present but not a number (counted as 0)."""
-    return groups.where(F.col("service_date").isNotNull() & weight_unreadable(groups)).select(
+    return groups.where(F.col("service_date").isNotNull() & F.col("weight_text").isNotNull()).select(
         F.col("rep_source").alias("source"), F.col("rep_row").alias("row_no"), "weight_text"
     )
 
@@ -67,7 +69,7 @@ def quality_report(current: DataFrame, aligned: DataFrame, groups: DataFrame) ->
         F.count(F.lit(1)).alias("read"), F.count_if("is_blank").alias("blank")
     )
     dated = F.col("service_date").isNotNull()
-    zero = dated & (F.col("weight_text").isNull() | weight_unreadable(groups))
+    zero = dated & ~F.col("weighed")
     kept = groups.groupBy(F.col("rep_source").alias("source")).agg(
         F.count(F.lit(1)).alias("kept"),
         F.count_if(~dated).alias("undated"),

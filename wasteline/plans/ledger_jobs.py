@@ -66,7 +66,7 @@ def blank_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_pickups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of equal raw pickup rows that the ledger collapses into one."""
-    return quality.duplicate_groups(PickupLedger.load(spark, base).groups)
+    return quality.duplicate_groups(PickupLedger.load(spark, base).groups_with("ticket"))
 
 
 def undated_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ Stages, each a lazy DataFrame:
 3. ``names``     - the four resolved column names (a one-row action);
 4. ``aligned``   - data rows with their row key (see ``operators.ledger``);
 5. ``groups``    - rows grouped by row key, with lineage to sources;
-6. ``clean``     - one row per distinct key with raw and typed fields;
+6. ``clean``     - one row per distinct key with its typed fields;
 7. ``records``   - the published ledger: year, month_year, site_name,
                    material_class, weight.
 
@@ -107,17 +107,18 @@ class PickupLedger:
     def aligned(self) -> DataFrame:
         return self._memo("aligned", lambda: self.aligned_with())
 
+    def groups_with(self, *headers: str) -> DataFrame:
+        """Key groups with lineage and clean fields, also carrying the raw cells under ``headers``."""
+        return ledger_ops.with_rep_source(ledger_ops.key_groups(self.aligned_with(*headers), headers), self.ranked)
+
     @property
     def groups(self) -> DataFrame:
         """Key groups with lineage and clean fields (for per-source reports)."""
-        return self._memo(
-            "groups",
-            lambda: ledger_ops.with_rep_source(ledger_ops.key_groups(self.aligned), self.ranked),
-        )
+        return self._memo("groups", self.groups_with)
 
     @property
     def clean(self) -> DataFrame:
-        """Distinct non-blank rows with raw and typed fields, dated or not."""
+        """Distinct non-blank rows with their typed fields, dated or not."""
         return self._memo("clean", lambda: ledger_ops.distinct_rows(self.aligned))
 
     @property
