@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from duckdb_check import data_dir
-from landing_tables import T0, landing_folder, pickup_file
+from landing_tables import PICKUP_ROWS_SCHEMA, T0, WORKBOOK_FILES_SCHEMA, landing_folder, pickup_file
 from wasteline.plans import incremental, ledger_jobs
 
 
@@ -40,3 +41,22 @@ def test_an_early_batch_without_a_needed_column_waits(spark, tmp_path, job):
     base = landing_folder(spark, tmp_path / "landing", *(sum(part, []) for part in zip(first, later, again)))
     got = sorted((r.site_name, r.weight) for r in job(spark, base).collect())
     assert got == [("North", 0.0), ("South", 6.0)]
+
+
+def test_a_batch_reads_new_rows_and_rewrites_their_buckets(spark, tmp_path):
+    header = ["Service Date", "Site Name", "Material Class", "Weight (lbs)"]
+    first = pickup_file(1, "landing/pickups/a.xlsx", header, [["2025-01-02", "North", "Red", "1"], ["2025-02-03", "North", "Red", "2"]])
+    other = pickup_file(2, "landing/pickups/b.xlsx", header, [["2025-03-04", "South", "Red", "4"], ["2025-02-03", "North", "Red", "2"]])
+    again = pickup_file(3, "landing/pickups/b.xlsx", header, [["2025-03-04", "South", "Red", "5"]], T0 + dt.timedelta(days=1))
+    store = incremental.LedgerStore(spark, str(tmp_path / "store"), shares=1)
+    frames = lambda part: (spark.createDataFrame(part[0], WORKBOOK_FILES_SCHEMA), spark.createDataFrame(part[1], PICKUP_ROWS_SCHEMA))
+    unread = spark.createDataFrame(first[1], PICKUP_ROWS_SCHEMA).withColumn("file_id", F.raise_error("read all rows").cast("bigint"))
+
+    assert store.merge(*frames(first), frames(first)[1])["rewritten"] == 2
+    held = store.bucket_runs()
+    # the second delivery has a row of February that the first has, too; its new version lacks that row
+    assert store.merge(*frames(other), unread)["rewritten"] == 2
+    assert store.merge(*frames(again), unread)["rewritten"] == 2
+    assert store.bucket_runs()["2025-01-0"] == held["2025-01-0"]
+    assert sorted((r.month_year, r.weight) for r in store.ledger().collect()) == [("2025-01", 1.0), ("2025-02", 2.0), ("2025-03", 5.0)]
+    assert sorted(tuple(r) for r in store.monthly().collect()) == [("2025-01", 1.0, 1), ("2025-02", 2.0, 1), ("2025-03", 5.0, 1)]

@@ -72,9 +72,8 @@ def test_ledger_stream_matches_batch_and_survives_a_rerun(spark, tmp_path):
     from wasteline.plans.incremental import LedgerStore
 
     store = LedgerStore(spark, f"{state}/store")
-    store.merge(spark.createDataFrame([], WORKBOOK_FILES_SCHEMA),
-                ledger_stream.LandedStore(spark, f"{state}/landed").all_rows(),
-                new_rows=spark.createDataFrame(rows, PICKUP_ROWS_SCHEMA), wait_for_headers=True)
+    store.merge(spark.createDataFrame([], WORKBOOK_FILES_SCHEMA), spark.createDataFrame(rows, PICKUP_ROWS_SCHEMA),
+                ledger_stream.LandedStore(spark, f"{state}/landed").all_rows(), wait_for_headers=True)
     assert Counter(tuple(r) for r in store.ledger().collect()) == want
 
 

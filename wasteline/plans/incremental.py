@@ -1,26 +1,28 @@
 """Incremental ledger maintenance: merge newly landed workbook versions into a stored ledger.
 
-State kept between batches (each batch commits a new run folder through
-``sources.publish``, so a batch is atomic and a failed one leaves the
-previous state in place):
-
-``registry``  every workbook version merged so far (the lineage of the ledger);
-``headers``   normalised header row of every current pickup file;
-``rows``      ``(file_id, row_no, key)`` of the data rows a batch added; the
-              rows of all committed runs, limited to current files, are the
-              live rows;
-``groups``    ``key -> n``: how many live rows carry each row key;
-``ledger``    the clean ledger derived from ``groups`` with the header
-              mapping resolved over all current files;
-``domains``   site and class domains of that ledger.
-
-A batch adds +1 per data row of each newly current file and -1 per live row
-of each file that stopped being current (a newer version superseded it), and
-folds these deltas into ``groups``. Equal rows across batches therefore
-collapse (a key appears once while ``n > 0``) and retracted versions
-disappear, without re-reading raw rows of earlier batches. The ledger's
-fields are read from the row key by resolved header name, so a batch whose
-files change the header mapping re-derives every field from stored keys.
+The stored ledger lies in buckets: one per month and share of the row keys.
+A batch reads the rows that landed since the last one, finds the buckets
+that they or retracted file versions fall into, and rewrites only those; the
+others stay where earlier batches wrote them. Most rows of a delivery are of
+one or two months, and a stray date touches one share of its month only.
+
+Each batch commits one run folder through ``sources.publish``, so a batch is
+atomic and a failed one leaves the previous state in place. It holds
+
+``entries``  ``key, file_id`` and the typed fields of each dated row, for the
+             rewritten buckets: a row stays in the ledger while any current
+             file has it;
+``ledger``   the ledger rows of the same buckets;
+``pending``  landed rows whose file version or header row has not landed yet;
+
+and small tables of the whole state: ``registry`` (versions merged so far),
+``headers`` (of current files), ``names`` (the resolved columns), ``buckets``
+(the run that holds each bucket), ``file_buckets`` (the buckets of each file)
+and ``totals`` (pounds and rows per bucket, month and labels).
+
+Equal rows of different batches have equal keys and fall into one bucket.
+Only where new headers change which columns the ledger takes are all landed
+rows read again.
 """
 
 from __future__ import annotations
@@ -31,9 +33,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteline.functions.dates import month_key, parse_service_date, year_key
-from wasteline.functions.numbers import parse_number
-from wasteline.functions.text import clean_label
 from wasteline.operators import files as files_ops
 from wasteline.operators import headers as header_ops
 from wasteline.operators import ledger as ledger_ops
@@ -42,171 +41,152 @@ from wasteline.sources import publish
 log = logging.getLogger(__name__)
 
 OUTPUT = "ledger_state"
-REGISTRY_SCHEMA = "file_id bigint, source string, sheets array<string>, size_bytes bigint, modified_at timestamp, error string"
-HEADERS_SCHEMA = "file_id bigint, source string, raw_headers array<string>, headers array<string>"
-ROWS_SCHEMA = "file_id bigint, row_no bigint, key array<struct<name:string,value:string>>"
-GROUPS_SCHEMA = "key array<struct<name:string,value:string>>, n bigint"
-LEDGER_SCHEMA = "year string, month_year string, site_name string, material_class string, weight double"
+LEDGER_FIELDS = "year string, month_year string, site_name string, material_class string, weight double"
+SCHEMAS = {
+    "registry": "file_id bigint, source string, sheets array<string>, size_bytes bigint, modified_at timestamp, error string",
+    "headers": "file_id bigint, source string, raw_headers array<string>, headers array<string>",
+    "names": "service_date string, site_name string, material_class string, weight string",
+    "pending": "file_id bigint, row_no bigint, cells array<string>, loaded_at timestamp",
+    "buckets": "bucket string, run string",
+    "file_buckets": "file_id bigint, bucket string",
+    "totals": "bucket string, month_year string, site_name string, material_class string, weight double, rows bigint",
+    "entries": f"key struct<a:bigint,b:bigint>, file_id bigint, {LEDGER_FIELDS}",
+    "ledger": LEDGER_FIELDS,
+}
 
 
 @dataclass
 class LedgerStore:
-    """A stored, incrementally maintained ledger under ``root``."""
+    """A stored, incrementally maintained ledger under ``root``, with ``shares`` buckets per month."""
 
     spark: SparkSession
     root: str
+    shares: int = 4
 
-    def _runs(self) -> list[str]:
-        return publish.committed_runs(self.spark, self.root, OUTPUT)
+    def _part(self, part: str) -> DataFrame:
+        """A table of the newest committed run; empty before the first."""
+        return publish.read_latest(self.spark, self.root, OUTPUT, part, schema=SCHEMAS[part], optional=True)
 
-    def _part(self, part: str, schema: str) -> DataFrame:
-        runs = self._runs()
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{OUTPUT}/run={runs[-1]}/{part}")
-
-    def registry(self) -> DataFrame:
-        return self._part("registry", REGISTRY_SCHEMA)
-
-    def headers(self) -> DataFrame:
-        return self._part("headers", HEADERS_SCHEMA)
+    def bucket_runs(self) -> dict[str, str]:
+        """The run that holds each bucket; their number is bounded by months and shares."""
+        return {row["bucket"]: row["run"] for row in self._part("buckets").collect()}
 
-    def groups(self) -> DataFrame:
-        return self._part("groups", GROUPS_SCHEMA)
-
-    def live_rows(self, current: DataFrame) -> DataFrame:
-        """Added rows of every committed run whose file is still current."""
-        runs = self._runs()
+    def _in_buckets(self, part: str, runs: dict[str, str]) -> DataFrame:
+        """Rows of the given buckets, read from the runs that hold them."""
         if not runs:
-            return self.spark.createDataFrame([], ROWS_SCHEMA)
-        paths = [f"{self.root}/{OUTPUT}/run={r}/rows" for r in runs]
-        return self.spark.read.schema(ROWS_SCHEMA).parquet(*paths).join(
-            current.select("file_id"), "file_id", "left_semi"
-        )
+            return self.spark.createDataFrame([], SCHEMAS[part])
+        paths = [f"{self.root}/{OUTPUT}/run={run}/{part}/bucket={bucket}" for bucket, run in sorted(runs.items())]
+        return self.spark.read.schema(SCHEMAS[part]).parquet(*paths)
 
     def ledger(self) -> DataFrame:
-        return self._part("ledger", LEDGER_SCHEMA)
+        return self._in_buckets("ledger", self.bucket_runs())
 
     def domains(self) -> DataFrame:
-        return self._part("domains", "dimension string, value string, position int")
+        return ledger_ops.dimension_values(self._part("totals"))
+
+    def monthly(self) -> DataFrame:
+        return self._part("totals").groupBy("month_year").agg(F.sum("weight").alias("weight"), F.sum("rows").alias("rows"))
 
     def merge(
-        self,
-        versions: DataFrame,
-        pickup_rows: DataFrame,
-        new_rows: DataFrame | None = None,
-        wait_for_headers: bool = False,
+        self, versions: DataFrame, new_rows: DataFrame, landed_rows: DataFrame, wait_for_headers: bool = False
     ) -> dict[str, int]:
-        """Merge newly landed workbook versions and rows, then commit a run.
-
-        ``versions`` are new rows of ``workbook_files``; ``pickup_rows`` holds
-        every landed pickup row (rows of files that become ready in this
-        merge are taken from it); ``new_rows`` are rows landed since the last
-        merge, which may belong to files that were already ready (late rows).
-        A file is ready once its version is current and its header row has
-        landed; rows of files that are not ready wait in ``pickup_rows``.
-        Rows already live (same ``file_id, row_no``) are ignored, so replayed
-        rows, and a repeated merge of the same input, change nothing. With
+        """Merge newly landed workbook versions and rows, then commit a run; returns row counts of its parts.
+
+        ``versions`` and ``new_rows`` hold what landed since the last merge, in
+        any order: rows wait until their file's version and header row are
+        there. ``landed_rows`` holds all rows landed so far and is read only
+        where the columns that the ledger takes have changed. Replayed rows,
+        and a repeated merge of the same input, change nothing. With
         ``wait_for_headers`` a header list that cannot resolve every ledger
-        column yet gives an empty ledger instead of an error (a stream whose
-        first files lack a column).
+        column yet gives an empty ledger instead of an error.
         """
         spark = self.spark
-        prev_registry = self.registry()
-        prev_ready = self.headers().select("file_id")
-        registry = prev_registry.unionByName(versions.select(*prev_registry.columns)).dropDuplicates(["file_id"])
-        current = files_ops.current_pickup_files(registry)
-
-        landed_headers = header_ops.file_headers(pickup_rows, current)
-        ready_files = landed_headers.select("file_id")
-        newly_ready = landed_headers.join(prev_ready, "file_id", "left_anti")
-        dropped_files = prev_ready.join(ready_files, "file_id", "left_anti")
-        still_ready = prev_ready.join(ready_files, "file_id", "left_semi")
+        run = publish.RunWriter.start(spark, self.root, OUTPUT)
+        counts = {}
 
-        headers = self.headers().join(ready_files, "file_id", "left_semi").unionByName(
-            newly_ready.select("file_id", "source", "raw_headers", "headers")
-        )
-        file_names = headers.select("file_id", "headers")
-        from_new_files = pickup_rows.join(newly_ready.select("file_id"), "file_id", "left_semi")
-        candidates = from_new_files
-        if new_rows is not None:
-            late = new_rows.join(still_ready, "file_id", "left_semi")
-            late = late.join(self.live_rows(still_ready).select("file_id", "row_no"), ["file_id", "row_no"], "left_anti")
-            candidates = candidates.unionByName(late.select(*candidates.columns))
-        data = (
-            candidates.where(F.col("row_no") > 0)
-            .groupBy("file_id", "row_no")
-            .agg(F.first("cells").alias("cells"))
-            .where(ledger_ops.has_content(F.col("cells")))
-            .join(file_names, "file_id")
-            .select("file_id", "row_no", ledger_ops.row_key(F.col("headers"), F.col("cells")).alias("key"))
-        )
-        retracted = self.live_rows(dropped_files).select("key", F.lit(-1).cast("bigint").alias("n"))
-        delta = data.select("key", F.lit(1).cast("bigint").alias("n")).unionByName(retracted)
-        groups = (
-            self.groups()
-            .unionByName(delta)
-            .groupBy("key")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-            .where(F.col("n") > 0)
-        )
+        def write(part: str, rows: DataFrame, **options) -> DataFrame:
+            counts[part] = run.write(rows, part, **options)
+            return spark.read.schema(SCHEMAS[part]).parquet(f"{run.path}/{part}")
 
-        run = publish.RunWriter.start(spark, self.root, OUTPUT)
-        counts = {"registry": run.write(registry, "registry"), "headers": run.write(headers, "headers")}
-        counts["rows_added"] = run.write(data, "rows")
-        counts["groups"] = run.write(groups, "groups")
-        stored_headers = spark.read.schema(HEADERS_SCHEMA).parquet(f"{run.path}/headers")
-        stored_groups = spark.read.schema(GROUPS_SCHEMA).parquet(f"{run.path}/groups")
-        ledger = self._ledger_or_empty(stored_headers, stored_groups, wait_for_headers)
-        counts["ledger"] = run.write(ledger, "ledger")
-        stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run.path}/ledger")
-        counts["domains"] = run.write(ledger_ops.dimension_values(stored), "domains")
-        monthly = stored.groupBy("month_year").agg(
-            F.sum("weight").cast("double").alias("weight"), F.count(F.lit(1)).cast("bigint").alias("rows")
+        before = self._part("registry")
+        registry = write("registry", before.unionByName(versions.select(*before.columns)).dropDuplicates(["file_id"]))
+        current = files_ops.current_pickup_files(registry)
+        rows = self._part("pending").unionByName(new_rows.select("file_id", "row_no", "cells", "loaded_at"))
+        known = self._part("headers").join(current.select("file_id"), "file_id", "left_semi")
+        landed = header_ops.file_headers(rows, current).where(F.col("raw_headers").isNotNull())
+        headers = write("headers", known.unionByName(landed.join(known, "file_id", "left_anti")))
+        outdated = registry.join(current, "file_id", "left_anti").select("file_id")
+        waiting = rows.join(headers, "file_id", "left_anti").join(outdated, "file_id", "left_anti")
+
+        names = self._resolved(headers, wait_for_headers)
+        held = self.bucket_runs()
+        if names and names == self._names():
+            gone = self._part("file_buckets").join(headers, "file_id", "left_anti")
+            touched = {row["bucket"] for row in gone.select("bucket").distinct().collect()}
+        else:
+            rows, touched, held = landed_rows, set(held), {}
+        write("pending", waiting)
+        write("names", spark.createDataFrame([tuple(names.values())] if names else [], SCHEMAS["names"]))
+
+        # new entries are kept once, since both their buckets and their rows are needed
+        added = self._entries(rows, headers, names) if names else spark.createDataFrame([], SCHEMAS["entries"] + ", bucket string")
+        counts["added"] = run.write(added, "added")
+        added = spark.read.schema(added.schema).parquet(f"{run.path}/added")
+        touched |= {row["bucket"] for row in added.select("bucket").distinct().collect()}
+        kept = self._in_buckets("entries", {b: r for b, r in held.items() if b in touched})
+        kept = kept.join(headers.select("file_id"), "file_id", "left_semi").withColumn("bucket", self._bucket())
+        run.write(kept.unionByName(added).distinct().hint("rebalance", "bucket"), "entries", partition_by=("bucket",))
+        held = {b: r for b, r in held.items() if b not in touched}
+        written = spark.read.schema(f"{SCHEMAS['entries']}, bucket string").parquet(f"{run.path}/entries")
+        ledger = written.drop("file_id").distinct().drop("key")
+        run.write(ledger.hint("rebalance", "bucket"), "ledger", partition_by=("bucket",))
+        ledger = spark.read.schema(f"{LEDGER_FIELDS}, bucket string").parquet(f"{run.path}/ledger")
+
+        stays = F.col("bucket").isin(*held)
+        totals = ledger.groupBy("bucket", "month_year", "site_name", "material_class").agg(
+            F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows")
         )
-        counts["months"] = run.write(monthly, "monthly")
+        totals = write("totals", self._part("totals").where(stays).unionByName(totals))
+        write("file_buckets", self._part("file_buckets").where(stays).unionByName(written.select("file_id", "bucket").distinct()))
+        held |= {row["bucket"]: run.run_id for row in totals.where(~stays).select("bucket").distinct().collect()}
+        write("buckets", spark.createDataFrame(sorted(held.items()), SCHEMAS["buckets"]))
+        counts["rewritten"] = len(touched)
         run.commit(counts)
         log.info("merged into run %s: %s", run.run_id, counts)
         return counts
 
-    def _ledger_or_empty(self, headers: DataFrame, groups: DataFrame, wait: bool) -> DataFrame:
-        """The ledger of the live keys; empty while no file is ready yet."""
+    def _names(self) -> dict[str, str] | None:
+        row = self._part("names").first()
+        return row.asDict() if row else None
+
+    def _resolved(self, headers: DataFrame, wait: bool) -> dict[str, str] | None:
+        """The columns that the ledger takes; None while no file is ready, or as long as it may ``wait`` for one."""
         header_list = header_ops.combined_header_list(headers)
-        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
         if header_list.isEmpty():
-            return empty
+            return None
         try:
-            names = header_ops.resolved_names(header_list)
+            return header_ops.resolved_names(header_list)
         except header_ops.HeaderResolutionError:
             if wait:
-                return empty
+                return None
             raise
-        return ledger_from_groups(groups, names)
 
-    def monthly(self) -> DataFrame:
-        return self._part("monthly", "month_year string, weight double, rows bigint")
-
-
-def ledger_from_groups(groups: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Ledger rows of the live keys: one per key, fields read by resolved header name."""
-    k = F.col("key")
-    date = parse_service_date(ledger_ops.cell(k, names["service_date"]))
-    return (
-        groups.select(
-            date.alias("service_date"),
-            parse_number(ledger_ops.cell(k, names["weight"])).alias("weight"),
-            clean_label(ledger_ops.cell(k, names["site_name"])).alias("site_name"),
-            clean_label(ledger_ops.cell(k, names["material_class"])).alias("material_class"),
-        )
-        .where(F.col("service_date").isNotNull())
-        .select(
-            year_key("service_date").alias("year"),
-            month_key("service_date").alias("month_year"),
-            "site_name",
-            "material_class",
-            F.col("weight").cast("double").alias("weight"),
-        )
-    )
+    def _bucket(self) -> F.Column:
+        return F.concat_ws("-", "month_year", F.pmod("key.a", F.lit(self.shares)))
+
+    def _entries(self, rows: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
+        """The dated rows of files with headers, once per key and file."""
+        positioned = ledger_ops.with_positions(headers.withColumn("source_rank", F.lit(0)), names)
+        fields = ledger_ops.with_clean_fields(ledger_ops.aligned_rows(rows, positioned).where(~F.col("blank")))
+        entries = ledger_ops.ledger_records(fields, extra=("key", "file_id"))
+        return entries.select("key", "file_id", *ledger_ops.LEDGER_COLUMNS).withColumn("bucket", self._bucket()).distinct()
+
+
+def rows_of(pickup_rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of the given versions; the range of their ids lets the scan skip other parts of the table."""
+    ids = versions.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    near = pickup_rows.where(F.col("file_id").between(ids["lo"], ids["hi"]))
+    return near.join(versions.select("file_id"), "file_id", "left_semi")
 
 
 def batch_bounds(files: DataFrame, batches: int) -> list[tuple]:
@@ -248,7 +228,8 @@ def ledger_incremental_append(spark: SparkSession, base: str, batches: int = 4,
     files, rows = tables.workbook_files(spark, base), tables.pickup_rows(spark, base)
     store = store or fresh_store(spark, base, "incremental")
     for lo, hi, last in batch_bounds(files, batches):
-        store.merge(files.where(in_span(lo, hi, last)), rows, wait_for_headers=not last)
+        versions = files.where(in_span(lo, hi, last))
+        store.merge(versions, rows_of(rows, versions), rows, wait_for_headers=not last)
     return store.ledger()
 
 
@@ -271,6 +252,7 @@ def source_upsert(spark: SparkSession, base: str, store: LedgerStore | None = No
     )
     is_new = F.col("source").startswith(files_ops.PICKUP_PREFIX) & (F.col("versions") >= 2) & (F.col("rn") == 1)
     store = store or fresh_store(spark, base, "upsert")
-    store.merge(ranked.where(~is_new).drop("rn", "versions"), rows, wait_for_headers=True)
-    store.merge(ranked.where(is_new).drop("rn", "versions"), rows)
+    for part, waits in ((~is_new, True), (is_new, False)):
+        versions = ranked.where(part).drop("rn", "versions")
+        store.merge(versions, rows_of(rows, versions), rows, wait_for_headers=waits)
     return store.ledger()

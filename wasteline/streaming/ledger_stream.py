@@ -118,7 +118,7 @@ def merge_batch(spark: SparkSession, state: str):
         path = landed.land(batch_id, files, rows)
         new_files = s.read.schema(FILES_SCHEMA).parquet(f"{path}/workbook_files")
         new_rows = s.read.schema(ROWS_SCHEMA).parquet(f"{path}/pickup_rows")
-        store.merge(new_files, landed.all_rows(), new_rows=new_rows, wait_for_headers=True)
+        store.merge(new_files, new_rows, landed.all_rows(), wait_for_headers=True)
 
     return run
 
