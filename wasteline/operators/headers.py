@@ -88,14 +88,15 @@ def header_audit(headers: DataFrame, pickup_rows: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("unnamed"))
     )
-    has_header, colliding = F.col("raw_headers").isNotNull(), colliding_names(F.col("headers"))
-    return headers.join(places, "file_id", "left").select(
+    has_header = F.col("raw_headers").isNotNull()
+    audited = headers.withColumn("colliding", colliding_names(F.col("headers"))).join(places, "file_id", "left")
+    return audited.select(
         "source",
         has_header.alias("has_header"),
         F.size(F.filter("headers", lambda h: h != "")).cast("bigint").alias("headers"),
-        colliding.alias("colliding"),
+        "colliding",
         F.coalesce("unnamed", F.lit(0)).cast("bigint").alias("unnamed"),
-        (has_header & (F.size(colliding) == 0)).alias("ready"),
+        (has_header & (F.size("colliding") == 0)).alias("ready"),
     )
 
 

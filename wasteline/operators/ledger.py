@@ -87,20 +87,21 @@ def _cell_at(cells: F.Column, pos: F.Column) -> F.Column:
     return F.when(~is_missing(value), value)
 
 
-def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=()) -> DataFrame:
+def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=(), carried=()) -> DataFrame:
     """Data rows of current files with their row key and raw field texts.
 
     Returns ``source, source_rank, file_id, row_no, loaded_at, blank, key``,
     the raw texts of the resolved columns (``date_text`` ...) and of
     ``extra`` headers; repeated copies of one ``(file_id, row_no)`` are still
-    present. ``headers`` comes from ``with_positions``. The texts are read
+    present. ``headers`` comes from ``with_positions``, and its ``carried``
+    columns are kept. The texts are read
     from the cells by position, so filters on them never re-evaluate the key;
     ``blank`` comes from the raw cells for the same reason.
     """
     data = pickup_rows.where(F.col("row_no") > 0).select("file_id", "row_no", "cells", "loaded_at")
     per_file = headers.select(
         "file_id", "source", "source_rank", numbered_repeats(F.col("headers")).alias("headers"),
-        *[f"{t}_pos" for _, t in TEXT_FIELDS], *[f"{h}_pos" for h in extra],
+        *[f"{t}_pos" for _, t in TEXT_FIELDS], *[f"{h}_pos" for h in extra], *carried,
     )
     cells = F.col("cells")
     return data.join(per_file, "file_id").select(
@@ -113,6 +114,7 @@ def aligned_rows(pickup_rows: DataFrame, headers: DataFrame, extra=()) -> DataFr
         row_key(F.col("headers"), cells).alias("key"),
         *[_cell_at(cells, F.col(f"{t}_pos")).alias(t) for _, t in TEXT_FIELDS],
         *[_cell_at(cells, F.col(f"{h}_pos")).alias(h) for h in extra],
+        *carried,
     )
 
 
