@@ -12,6 +12,7 @@ shape, whose number is bounded by the labelers and features, not by the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,20 +36,40 @@ CREDENTIAL_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key"
 CONTEXT_WORDS = ("mail", "phone", "tel", "call", "card", "password", "key", "token", "secret", "login", "account", "contact")
 
 
+#: Matches whose positions are summed up in one go; longer lists are put together from such blocks.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans_of(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, value, before); offsets count code points, `before`
     is the text since the match before."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    empty = F.lit(None).cast("struct<at: int, spans: array<struct<start: int, end: int, value: string, before: string>>>")
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(seen: Column, pair: Column) -> Column:
-        start = F.coalesce(seen["at"], F.lit(0)) + F.length(pair["before"])
+        start = seen["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(seen["spans"], F.array().cast(_SPANS)), F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+
+    def blocks(found: Column) -> Column:
+        last = F.floor(F.greatest(F.size(found) - 1, F.lit(0)) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(F.slice(found, i * BLOCK + 1, BLOCK), none, add))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+
+    def joined(parts: Column) -> Column:
+        behind = lambda i: F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda total, part: total + part["at"])
+        return F.flatten(F.transform(parts, lambda part, i: _with(behind(i), lambda by: moved(part, by))))
 
-    found = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), empty, add)
-    return F.coalesce(found["spans"], F.array().cast(_SPANS))
+    found = F.filter(pairs, lambda p: p["value"].isNotNull())
+    return F.coalesce(_with(_with(found, blocks), joined), F.array().cast(_SPANS))
 
 
 _SPANS = "array<struct<start: int, end: int, value: string, before: string>>"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wasteline.llm.binpacking import best_fit_decreasing, fewest_bins
 from wasteline.llm.tables import stored
-from wasteline.llm.vocabulary import Vocabulary
+from wasteline.llm.vocabulary import END_OF_TEXT, Vocabulary
 
 #: Pieces that one task packs together, on average.
 GROUP = 50_000
@@ -103,4 +103,4 @@ def pack_pieces(pieces: DataFrame, limit: int) -> DataFrame:
 def document_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All `documents` in sequences of at most 2048 tokens."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    return pack_pieces(token_pieces(docs, Vocabulary.read(), 2048), 2048)
+    return pack_pieces(token_pieces(docs, Vocabulary.read(special=(END_OF_TEXT,)), 2048), 2048)

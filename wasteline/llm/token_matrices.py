@@ -29,7 +29,7 @@ TYPES = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32()),
 NAMES = ["sequence_id", "n_tokens", "input_ids", "position_ids", "cu_seqlens", "doc_ids", "doc_starts"]
 
 
-def token_matrices(docs: DataFrame, vocabulary: Vocabulary, width: int, end: int, pad: int) -> DataFrame:
+def token_matrices(docs: DataFrame, vocabulary: Vocabulary, width: int, end: int, pad: int, held_tokens: int = HELD_TOKENS) -> DataFrame:
     """One row per sequence of `width` ids.
 
     `input_ids` and `position_ids` are little-endian unsigned 16-bit rows of the matrices; `pad` fills
@@ -45,11 +45,15 @@ def token_matrices(docs: DataFrame, vocabulary: Vocabulary, width: int, end: int
         """Rows of the packed segments, and the segments of sequences that can still take more."""
         bins, offsets, filled = best_fit_decreasing(np.array([len(s[2]) for s in segments], np.int64), width)
         order = np.lexsort((offsets, bins))
+        # of sequences that could take more, the fullest are written all the same where too many tokens would wait
+        fullest = np.argsort(-filled, kind="stable")
+        waits = np.zeros(len(filled), bool)
+        waits[fullest] = (filled[fullest] < 0.98 * width) & (filled[fullest][::-1].cumsum()[::-1] <= held_tokens // 2)
         rows, left = [], []
         for members in np.split(order, np.flatnonzero(np.diff(bins[order])) + 1):
             total = int(filled[bins[members[0]]])
             parts = [segments[i] for i in members]
-            if not whole and total < 0.98 * width:
+            if not whole and waits[bins[members[0]]]:
                 left += parts
                 continue
             ids, positions = np.full(width, pad, "<u2"), np.zeros(width, "<u2")
@@ -61,14 +65,13 @@ def token_matrices(docs: DataFrame, vocabulary: Vocabulary, width: int, end: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 40
-        segments, held, limit = [], 0, HELD_TOKENS
+        segments, held = [], 0
 
         def flush(whole: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal segments, held, next_id, limit
+            nonlocal segments, held, next_id
             rows, segments = write(segments, next_id, whole)
             next_id += len(rows)
             held = sum(len(s[2]) for s in segments)
-            limit = held + HELD_TOKENS
             for i in range(0, len(rows), ROWS):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + ROWS]), TYPES)], names=NAMES)
 
@@ -81,7 +84,7 @@ def token_matrices(docs: DataFrame, vocabulary: Vocabulary, width: int, end: int
                 ids = np.array(ids, "<u2")
                 segments += [(doc_id, start, ids[start : start + width]) for start in range(0, len(ids), width)]
                 held += len(ids)
-                if held >= limit:
+                if held >= held_tokens:
                     yield from flush(False)
         if segments:
             yield from flush(True)

@@ -105,6 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, setting
     found = labelled.mapInArrow(features, "doc_id long, toxic int, features binary")
     one_task = found.repartition(1).sortWithinPartitions(order, "doc_id", "toxic")
     row = one_task.mapInArrow(learn, "bias double, features binary, values binary").first()
+    if row is None:
+        return Weights(0.0, np.zeros(0, np.int32), np.zeros(0, np.float32))
     return Weights(row.bias, np.frombuffer(row.features, np.int32), np.frombuffer(row["values"], np.float32))
 
 

@@ -13,31 +13,35 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def _encoding(rank_lines: bytes) -> tiktoken.Encoding:
+#: The special token that ends a text, and its id.
+END_OF_TEXT = ("<|endoftext|>", 50256)
+
+
+@lru_cache(maxsize=4)
+def _encoding(rank_lines: bytes, *special: tuple[str, int]) -> tiktoken.Encoding:
     """Python workers are reused, so a vocabulary is built once per worker and not once per task."""
     pairs = (line.split() for line in rank_lines.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
 class Vocabulary:
     """A rank file, read once where the job starts and shipped with the task code (under 1 MB).
 
-    Names of special tokens inside a text are ordinary text.
+    Names of the given special tokens inside a text become their ids; those of others are ordinary text.
     """
 
-    def __init__(self, rank_lines: bytes):
-        self.rank_lines = rank_lines
+    def __init__(self, rank_lines: bytes, *special: tuple[str, int]):
+        self.rank_lines, self.special = rank_lines, special
 
     @classmethod
-    def read(cls, folder: str | None = None, name: str = RANK_FILE) -> Vocabulary:
+    def read(cls, folder: str | None = None, name: str = RANK_FILE, special: tuple[tuple[str, int], ...] = ()) -> Vocabulary:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-            return cls(file.read())
+            return cls(file.read(), *special)
 
     def encode(self, text: str | None) -> array:
         """Ids of the whole text as unsigned 32-bit integers; null is the empty text."""
-        return array("I", _encoding(self.rank_lines).encode_ordinary(text) if text else ())
+        return array("I", _encoding(self.rank_lines, *self.special).encode(text, allowed_special="all") if text else ())
 
     def count(self, text: str | None) -> int:
-        return len(_encoding(self.rank_lines).encode_ordinary(text)) if text else 0
+        return len(self.encode(text))
