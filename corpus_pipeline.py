@@ -15,7 +15,7 @@ from wasteline.llm.sequence_packing import pack_pieces, token_pieces
 from wasteline.llm.similar_documents import similar_groups
 from wasteline.llm.tables import shared_folder
 from wasteline.llm.toxicity import toxicity_score, toxicity_weights
-from wasteline.llm.vocabulary import Vocabulary
+from wasteline.llm.vocabulary import END_OF_TEXT, Vocabulary
 
 SEQUENCE = 2048
 
@@ -47,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    return pack_pieces(token_pieces(docs, Vocabulary.read(), SEQUENCE), SEQUENCE)
+    return pack_pieces(token_pieces(docs, Vocabulary.read(special=(END_OF_TEXT,)), SEQUENCE), SEQUENCE)
 
 
 STAGES = [
