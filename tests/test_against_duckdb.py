@@ -6,6 +6,7 @@ import pytest
 
 from duckdb_check import assert_same, data_dir
 from wasteline.plans import (
+    correction_jobs,
     index_jobs,
     index_sql,
     ledger_jobs,
@@ -39,7 +40,7 @@ PAIRS = {
     "index_restatement": (index_jobs.index_restatement, index_sql.INDEX_RESTATEMENT_SQL),
     "blank_rows": (ledger_jobs.blank_rows, quality_sql.BLANK_ROWS_SQL),
     "duplicate_pickups": (ledger_jobs.duplicate_pickups, quality_sql.DUPLICATE_PICKUPS_SQL),
-    "undated_quarantine": (ledger_jobs.undated_quarantine, quality_sql.UNDATED_QUARANTINE_SQL),
+    "undated_quarantine": (correction_jobs.undated_quarantine, quality_sql.UNDATED_QUARANTINE_SQL),
     "weight_parse_exceptions": (ledger_jobs.weight_parse_exceptions, quality_sql.WEIGHT_PARSE_EXCEPTIONS_SQL),
     "ledger_quality_report": (ledger_jobs.ledger_quality_report, quality_sql.LEDGER_QUALITY_REPORT_SQL),
     "source_file_totals": (ledger_jobs.source_file_totals, quality_sql.SOURCE_FILE_TOTALS_SQL),

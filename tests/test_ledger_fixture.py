@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landing_tables import landing_folder, pickup_file
 from wasteline.operators.headers import HeaderResolutionError
-from wasteline.plans import ledger_jobs, refresh, summary_jobs
+from wasteline.plans import correction_jobs, ledger_jobs, refresh, summary_jobs
 
 HEADER_A = ["Service Date", "Site Name", "Material Class", "Weight (lbs)", "Ticket"]
 HEADER_B = HEADER_A + ["Note"]
@@ -108,7 +108,7 @@ def test_quality_report_law(spark, base):
 def test_duplicates_and_quarantine(spark, base):
     dups = [tuple(r) for r in ledger_jobs.duplicate_pickups(spark, base).collect()]
     assert dups == [(SOURCE_A, 1, 3, 2, "T1")]
-    undated = [tuple(r) for r in ledger_jobs.undated_quarantine(spark, base).collect()]
+    undated = [tuple(r) for r in correction_jobs.undated_quarantine(spark, base).collect()]
     assert undated == [(SOURCE_A, 6, "pending", "North", "Biohazard", "999")]
     exc = [tuple(r) for r in ledger_jobs.weight_parse_exceptions(spark, base).collect()]
     assert exc == [(SOURCE_A, 7, "1,200")]

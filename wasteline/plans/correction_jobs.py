@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteline.operators import allocation, corrections, history
+from wasteline.operators import allocation, corrections, history, quality
 from wasteline.operators import headers as header_ops
 from wasteline.operators import ledger as ledger_ops
 from wasteline.plans.pickups import PickupLedger
@@ -95,6 +95,11 @@ def pickup_gaps(spark: SparkSession, base: str) -> DataFrame:
     return corrections.month_gaps(corrections.conformed(PickupLedger.load(spark, base).checkpointed_records()))
 
 
+def undated_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """De-duplicated pickup rows dropped for a missing or unreadable service date, written to a table of their own."""
+    return _published(spark, base, root, "undated_quarantine", quality.undated_rows(PickupLedger.load(spark, base).groups))
+
+
 def undated_recovery(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Quarantined pickups whose date is readable in another spelling, written to a table of their own."""
     return _published(spark, base, root, "undated_recovery", corrections.recovered_rows(PickupLedger.load(spark, base).groups))

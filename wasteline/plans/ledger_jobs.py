@@ -69,11 +69,6 @@ def duplicate_pickups(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_groups(PickupLedger.load(spark, base).groups_with("ticket"))
 
 
-def undated_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """De-duplicated pickup rows dropped for a missing or unreadable service date."""
-    return quality.undated_rows(PickupLedger.load(spark, base).groups)
-
-
 def weight_parse_exceptions(spark: SparkSession, base: str) -> DataFrame:
     """Published rows whose weight text was not a number and counted as zero."""
     return quality.weight_exceptions(PickupLedger.load(spark, base).groups)
