@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wasteline.llm.tables import stored
 from wasteline.llm.vocabulary import Vocabulary
 
 #: Lengths per block of the two-level running sums.
@@ -84,4 +85,4 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 def document_context_limits(spark: SparkSession, base: str) -> DataFrame:
     """Context limits of all `documents`."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    return context_limits(length_histogram(docs, Vocabulary.read()))
+    return context_limits(stored(length_histogram(docs, Vocabulary.read())))
