@@ -41,7 +41,12 @@ class Vocabulary:
 
     def encode(self, text: str | None) -> array:
         """Ids of the whole text as unsigned 32-bit integers; null is the empty text."""
-        return array("I", _encoding(self.rank_lines, *self.special).encode(text, allowed_special="all") if text else ())
+        if not text:
+            return array("I")
+        encoding = _encoding(self.rank_lines, *self.special)
+        if any(name in text for name, _ in self.special):
+            return array("I", encoding.encode(text, allowed_special="all"))
+        return array("I", encoding.encode_ordinary(text))
 
     def count(self, text: str | None) -> int:
         return len(self.encode(text))
