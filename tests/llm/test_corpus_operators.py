@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wasteline.llm.binpacking import best_fit_decreasing, fewest_bins
 from wasteline.llm.chat_examples import conversation_digests, training_examples, turns_of
+from wasteline.llm.compact_windows import compact_windows, signatures
 from wasteline.llm.contamination import benchmark_passages, item_words
 from wasteline.llm.nearest_vectors import nearest
 from wasteline.llm.personal_data import SpanClassifier, find_personal_data, redacted
-from wasteline.llm.repeated_passages import repeated_passages, shared_passages, smallest_shingles
+from wasteline.llm.repeated_passages import repeated_passages, shared_passages
 from wasteline.llm.sequence_packing import pack_pieces, token_pieces
 from wasteline.llm.shingles import shingle_hashes
 from wasteline.llm.similar_documents import similar_groups
@@ -156,15 +157,52 @@ def test_passages_with_repeated_lines_are_whole():
     assert passages_of(["same"] * 200, ["same"] * 200) == [(0, 200, 0, 200)]
 
 
-def test_near_identical_passages_share_smallest_shingles():
-    agree = []
+def test_compact_windows_hold_every_stretch_once():
+    ranks = np.random.default_rng(2).permutation(1 << 12)[:90].astype(np.uint64) << np.uint64(20) | np.arange(90, dtype=np.uint64)
+    texts = [(0, 40), (40, 45), (45, 90)]
+    found = compact_windows(ranks, np.array([0, 40, 45]), np.array([40, 45, 90]), 7)
+    for begin, end in texts:
+        for i in range(begin, end):
+            for j in range(i + 7, end + 1):
+                holders = [c for low, c, high in found.tolist() if low <= i <= c < j <= high]
+                assert holders == [i + int(ranks[i:j].argmin())]
+
+
+def test_near_identical_passages_share_signatures():
+    agree = 0
     for k in range(1000):
         shared = words(5000 + k, 51)
         changed = [*shared[:25], "new", *shared[26:]]
-        sides = [smallest_shingles(shingle_hashes(" ".join(words(s + k, 60) + t + words(s + 2000 + k, 60))), 46) for s, t in ((10000, shared), (20000, changed))]
-        agree.append(sum(len(np.intersect1d(x, y)) > 0 for x, y in zip(*sides)))
-    agree = np.array(agree)
-    assert (agree > 0).mean() >= 0.995 and (agree > 1).mean() >= 0.99
+        sides = [shingle_hashes(" ".join(words(s + k, 60) + t + words(s + 2000 + k, 60))) for s, t in ((10000, shared), (20000, changed))]
+        rows = signatures(sides, 46)
+        agree += len(np.intersect1d(rows[rows[:, 0] == 0, 3], rows[rows[:, 0] == 1, 3])) > 0
+    assert agree >= 995
+
+
+def test_passages_link_all_their_holders(spark):
+    """Every pair of texts with a common passage is linked, if by way of others; frequent lines alone link none."""
+    pick, line = random.Random(3), words(60, 12)
+    passages, texts = [words(70 + k, 55) for k in range(4)], []
+    for i in range(120):
+        held = pick.sample(range(4), pick.choice([0, 1, 1, 2]))
+        text = words(8000 + i, 30) + line
+        for k in held:
+            changed = list(passages[k])
+            if i % 3 == 0:
+                changed[pick.randrange(55)] = f"new{i}"
+            text += changed + line + words(9000 + 10 * i + k, 20)
+        texts.append((i, text, held))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t, _ in texts], "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    held = {i: set(h) for i, _, h in texts}
+    assert all(held[r.doc_id] & held[r.other_id] for r in found)
+    for k in range(4):
+        holders = {i for i in held if k in held[i]}
+        reached, grown = {min(holders)}, True
+        while grown:
+            more = {x for r in found for x in (r.doc_id, r.other_id) if {r.doc_id, r.other_id} & reached and {r.doc_id, r.other_id} <= holders}
+            grown, reached = not more <= reached, reached | more
+        assert reached == holders
 
 
 def test_neighbours_match_brute_force(spark):
