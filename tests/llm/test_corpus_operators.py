@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wasteline.llm.binpacking import best_fit_decreasing, fewest_bins
 from wasteline.llm.chat_examples import conversation_digests, training_examples, turns_of
-from wasteline.llm.compact_windows import compact_windows, signatures
+from wasteline.llm.compact_windows import compact_windows, ranked, signatures
 from wasteline.llm.contamination import benchmark_passages, item_words
 from wasteline.llm.nearest_vectors import nearest
 from wasteline.llm.personal_data import SpanClassifier, find_personal_data, redacted
@@ -158,7 +158,7 @@ def test_passages_with_repeated_lines_are_whole():
 
 
 def test_compact_windows_hold_every_stretch_once():
-    ranks = np.random.default_rng(2).permutation(1 << 12)[:90].astype(np.uint64) << np.uint64(20) | np.arange(90, dtype=np.uint64)
+    ranks = ranked(np.random.default_rng(2).integers(0, 30, 90).astype(np.uint64) << np.uint64(20))
     texts = [(0, 40), (40, 45), (45, 90)]
     found = compact_windows(ranks, np.array([0, 40, 45]), np.array([40, 45, 90]), 7)
     for begin, end in texts:
