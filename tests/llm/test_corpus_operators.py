@@ -205,6 +205,17 @@ def test_passages_link_all_their_holders(spark):
         assert reached == holders
 
 
+def test_passages_link_texts_that_are_not_similar_to_the_first(spark):
+    """The second of three texts is similar to both others, which are not similar to each other."""
+    texts = []
+    for k in range(60):
+        shared = words(8000 + k, 60)
+        texts += [[*shared[:20], "new", *shared[21:]], shared, [*shared[:39], "new", *shared[40:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()}
+    assert found == {(i + j + 1, i + j) for i in range(0, 180, 3) for j in range(2)}
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
