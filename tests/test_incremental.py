@@ -60,3 +60,12 @@ def test_a_batch_reads_new_rows_and_rewrites_their_buckets(spark, tmp_path):
     assert store.bucket_runs()["2025-01-0"] == held["2025-01-0"]
     assert sorted((r.month_year, r.weight) for r in store.ledger().collect()) == [("2025-01", 1.0), ("2025-02", 2.0), ("2025-03", 5.0)]
     assert sorted(tuple(r) for r in store.monthly().collect()) == [("2025-01", 1.0, 1), ("2025-02", 2.0, 1), ("2025-03", 5.0, 1)]
+
+
+def test_rows_move_once_into_their_buckets(spark, tmp_path):
+    store = incremental.LedgerStore(spark, str(tmp_path / "store"))
+    row = ((1, 2), "2025", "2025-01", "North", "Red", 1.0, "2025-01-1")
+    entries = spark.createDataFrame([(row[0], file_id, *row[1:]) for file_id in (7, 8, 7)], incremental.SCHEMAS["added"])
+    merged = store._merged(entries, 1)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r.weight, sorted(r.files)) for r in merged.collect()] == [(1.0, [7, 8])]

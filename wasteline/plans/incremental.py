@@ -9,10 +9,9 @@ one or two months, and a stray date touches one share of its month only.
 Each batch commits one run folder through ``sources.publish``, so a batch is
 atomic and a failed one leaves the previous state in place. It holds
 
-``entries``  ``key, file_id`` and the typed fields of each dated row, for the
-             rewritten buckets: a row stays in the ledger while any current
-             file has it;
-``ledger``   the ledger rows of the same buckets;
+``ledger``   the ledger rows of the rewritten buckets, each with its ``key``
+             and the ``files`` that have it: a row stays in the ledger while
+             any current file has it;
 ``pending``  landed rows whose file version or header row has not landed yet;
 
 and small tables of the whole state: ``registry`` (versions merged so far),
@@ -50,9 +49,11 @@ SCHEMAS = {
     "buckets": "bucket string, run string",
     "file_buckets": "file_id bigint, bucket string",
     "totals": "bucket string, month_year string, site_name string, material_class string, weight double, rows bigint",
-    "entries": f"key struct<a:bigint,b:bigint>, file_id bigint, {LEDGER_FIELDS}",
-    "ledger": LEDGER_FIELDS,
+    "added": f"key struct<a:bigint,b:bigint>, file_id bigint, {LEDGER_FIELDS}, bucket string",
+    "ledger": f"key struct<a:bigint,b:bigint>, {LEDGER_FIELDS}, files array<bigint>",
 }
+#: Rows that a task merges, on average.
+TASK_ROWS = 1_000_000
 
 
 @dataclass
@@ -71,15 +72,15 @@ class LedgerStore:
         """The run that holds each bucket; their number is bounded by months and shares."""
         return {row["bucket"]: row["run"] for row in self._part("buckets").collect()}
 
-    def _in_buckets(self, part: str, runs: dict[str, str]) -> DataFrame:
-        """Rows of the given buckets, read from the runs that hold them."""
+    def _in_buckets(self, runs: dict[str, str]) -> DataFrame:
+        """Ledger rows of the given buckets with their files, read from the runs that hold them."""
         if not runs:
-            return self.spark.createDataFrame([], SCHEMAS[part])
-        paths = [f"{self.root}/{OUTPUT}/run={run}/{part}/bucket={bucket}" for bucket, run in sorted(runs.items())]
-        return self.spark.read.schema(SCHEMAS[part]).parquet(*paths)
+            return self.spark.createDataFrame([], SCHEMAS["ledger"])
+        paths = [f"{self.root}/{OUTPUT}/run={run}/ledger/bucket={bucket}" for bucket, run in sorted(runs.items())]
+        return self.spark.read.schema(SCHEMAS["ledger"]).parquet(*paths)
 
     def ledger(self) -> DataFrame:
-        return self._in_buckets("ledger", self.bucket_runs())
+        return self._in_buckets(self.bucket_runs()).select(*ledger_ops.LEDGER_COLUMNS)
 
     def domains(self) -> DataFrame:
         return ledger_ops.dimension_values(self._part("totals"))
@@ -129,25 +130,20 @@ class LedgerStore:
         write("names", spark.createDataFrame([tuple(names.values())] if names else [], SCHEMAS["names"]))
 
         # new entries are kept once, since both their buckets and their rows are needed
-        added = self._entries(rows, headers, names) if names else spark.createDataFrame([], SCHEMAS["entries"] + ", bucket string")
-        counts["added"] = run.write(added, "added")
-        added = spark.read.schema(added.schema).parquet(f"{run.path}/added")
+        added = write("added", self._entries(rows, headers, names) if names else spark.createDataFrame([], SCHEMAS["added"]))
         touched |= {row["bucket"] for row in added.select("bucket").distinct().collect()}
-        kept = self._in_buckets("entries", {b: r for b, r in held.items() if b in touched})
-        kept = kept.join(headers.select("file_id"), "file_id", "left_semi").withColumn("bucket", self._bucket())
-        run.write(kept.unionByName(added).distinct().hint("rebalance", "bucket"), "entries", partition_by=("bucket",))
+        kept = self._in_buckets({b: r for b, r in held.items() if b in touched}).withColumn("file_id", F.explode("files"))
+        kept = kept.join(F.broadcast(headers.select("file_id")), "file_id", "left_semi").withColumn("bucket", self._bucket())
         held = {b: r for b, r in held.items() if b not in touched}
-        written = spark.read.schema(f"{SCHEMAS['entries']}, bucket string").parquet(f"{run.path}/entries")
-        ledger = written.drop("file_id").distinct().drop("key")
-        run.write(ledger.hint("rebalance", "bucket"), "ledger", partition_by=("bucket",))
-        ledger = spark.read.schema(f"{LEDGER_FIELDS}, bucket string").parquet(f"{run.path}/ledger")
+        run.write(self._merged(kept.select(*added.columns).unionByName(added), len(touched)), "ledger", partition_by=("bucket",))
+        ledger = spark.read.schema(f"{SCHEMAS['ledger']}, bucket string").parquet(f"{run.path}/ledger")
 
         stays = F.col("bucket").isin(*held)
         totals = ledger.groupBy("bucket", "month_year", "site_name", "material_class").agg(
             F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows")
         )
         totals = write("totals", self._part("totals").where(stays).unionByName(totals))
-        write("file_buckets", self._part("file_buckets").where(stays).unionByName(written.select("file_id", "bucket").distinct()))
+        write("file_buckets", self._part("file_buckets").where(stays).unionByName(ledger.select(F.explode("files").alias("file_id"), "bucket").distinct()))
         held |= {row["bucket"]: run.run_id for row in totals.where(~stays).select("bucket").distinct().collect()}
         write("buckets", spark.createDataFrame(sorted(held.items()), SCHEMAS["buckets"]))
         counts["rewritten"] = len(touched)
@@ -174,12 +170,21 @@ class LedgerStore:
     def _bucket(self) -> F.Column:
         return F.concat_ws("-", "month_year", F.pmod("key.a", F.lit(self.shares)))
 
+    def _merged(self, entries: DataFrame, buckets: int) -> DataFrame:
+        """One row per key with the files that have it. Rows move once: a bucket's go to as few tasks as can hold them."""
+        rows = entries.count()
+        slices = rows // (TASK_ROWS * max(buckets, 1)) + 1
+        tasks = min(buckets * slices, rows // TASK_ROWS + self.spark.sparkContext.defaultParallelism)
+        dealt = entries.withColumn("slice", F.pmod("key.b", F.lit(slices))).repartition(max(tasks, 1), "bucket", "slice")
+        fields = ["key", *ledger_ops.LEDGER_COLUMNS, "bucket"]
+        return dealt.groupBy(*fields, "slice").agg(F.collect_set("file_id").alias("files")).drop("slice")
+
     def _entries(self, rows: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
-        """The dated rows of files with headers, once per key and file."""
+        """The dated rows of files with headers, with key and file."""
         positioned = ledger_ops.with_positions(headers.withColumn("source_rank", F.lit(0)), names)
         fields = ledger_ops.with_clean_fields(ledger_ops.aligned_rows(rows, positioned).where(~F.col("blank")))
         entries = ledger_ops.ledger_records(fields, extra=("key", "file_id"))
-        return entries.select("key", "file_id", *ledger_ops.LEDGER_COLUMNS).withColumn("bucket", self._bucket()).distinct()
+        return entries.select("key", "file_id", *ledger_ops.LEDGER_COLUMNS).withColumn("bucket", self._bucket())
 
 
 def rows_of(pickup_rows: DataFrame, versions: DataFrame) -> DataFrame:
