@@ -157,6 +157,15 @@ def test_passages_with_repeated_lines_are_whole():
     assert passages_of(["same"] * 200, ["same"] * 200) == [(0, 200, 0, 200)]
 
 
+def test_passages_of_repeated_words_or_lines_are_whole():
+    """Every way to lay a shorter repetition along a longer one is the same passage."""
+    before, after = words(44, 30), words(45, 30)
+    for repeated in (["en"], ["la", "le"], words(46, 12)):
+        longer, shorter = repeated * (600 // len(repeated)), repeated * (120 // len(repeated))
+        assert passages_of(before + longer + after, shorter) == [(30, 630, 0, 120)]
+        assert passages_of(shorter, before + longer + after) == [(0, 120, 30, 630)]
+
+
 def test_compact_windows_hold_every_stretch_once():
     ranks = ranked(np.random.default_rng(2).integers(0, 30, 90).astype(np.uint64) << np.uint64(20))
     texts = [(0, 40), (40, 45), (45, 90)]
