@@ -69,3 +69,27 @@ def test_rows_move_once_into_their_buckets(spark, tmp_path):
     merged = store._merged(entries, 1)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [(r.weight, sorted(r.files)) for r in merged.collect()] == [(1.0, [7, 8])]
+
+
+@pytest.mark.parametrize("most_runs", [2, 16])
+def test_a_batch_adds_rows_and_moves_no_others(spark, tmp_path, most_runs):
+    header, day = ["Service Date", "Site Name", "Material Class", "Weight (lbs)"], dt.timedelta(days=1)
+    shared, own = ["2025-02-03", "North", "Red", "1"], [["2025-02-04", "North", "Red", str(w)] for w in range(10, 15)]
+    batches = [
+        (pickup_file(1, "landing/pickups/a.xlsx", header, [shared, *own]), 6, 6),
+        # a row that the ledger has already, and a new one of the same month
+        (pickup_file(2, "landing/pickups/b.xlsx", header, [shared, ["2025-02-05", "South", "Red", "2"]]), 7, 2),
+        # the first file no longer has the shared row, which now counts for the second one; its others are replaced
+        (pickup_file(3, "landing/pickups/a.xlsx", header, own[:2], T0 + day), 4, 4 if most_runs == 2 else 3),
+        (pickup_file(4, "landing/pickups/b.xlsx", header, own[:1], T0 + day), 2, 1),
+    ]
+    store, landed = incremental.LedgerStore(spark, str(tmp_path / "store"), most_runs=most_runs), []
+    for (files, rows), in_ledger, written in batches:
+        landed += rows
+        frames = (spark.createDataFrame(x, s) for x, s in ((files, WORKBOOK_FILES_SCHEMA), (rows, PICKUP_ROWS_SCHEMA), (landed, PICKUP_ROWS_SCHEMA)))
+        store.merge(*frames)
+        newest = store.bucket_runs()["2025-02-0"][-1]
+        assert store.ledger().count() == in_ledger == store.monthly().first()["rows"]
+        assert spark.read.parquet(f"{store.root}/{incremental.OUTPUT}/run={newest}/ledger").count() == written
+    assert sorted(r.weight for r in store.ledger().collect()) == [10.0, 11.0]
+    assert len(store.bucket_runs()["2025-02-0"]) == (2 if most_runs == 2 else 4)

@@ -1,27 +1,31 @@
 """Incremental ledger maintenance: merge newly landed workbook versions into a stored ledger.
 
 The stored ledger lies in buckets: one per month and share of the row keys.
-A batch reads the rows that landed since the last one, finds the buckets
-that they or retracted file versions fall into, and rewrites only those; the
-others stay where earlier batches wrote them. Most rows of a delivery are of
-one or two months, and a stray date touches one share of its month only.
+A batch adds its rows to the buckets they fall into and leaves stored rows
+where earlier batches wrote them, so a late row or a stray date costs no more
+than any other row. Stored rows are moved only where their key may be among
+the new or retracted ones. A bucket that has gathered many runs is rewritten
+as a whole, without the rows that no current file has.
 
 Each batch commits one run folder through ``sources.publish``, so a batch is
 atomic and a failed one leaves the previous state in place. It holds
 
-``ledger``   the ledger rows of the rewritten buckets, each with its ``key``
-             and the ``files`` that have it: a row stays in the ledger while
-             any current file has it;
+``ledger``   rows added to buckets, each with its ``key``, the ``files`` that
+             have it and the ``holder``, the file that it counts for: a row is
+             in the ledger while its holder is current. A row whose key is in
+             the ledger already has no holder and only names further files;
 ``pending``  landed rows whose file version or header row has not landed yet;
 
 and small tables of the whole state: ``registry`` (versions merged so far),
 ``headers`` (of current files), ``names`` (the resolved columns), ``buckets``
-(the run that holds each bucket), ``file_buckets`` (the buckets of each file)
+(the runs that hold each bucket), ``file_buckets`` (the buckets of each file)
 and ``totals`` (pounds and rows per bucket, month and labels).
 
-Equal rows of different batches have equal keys and fall into one bucket.
-Only where new headers change which columns the ledger takes are all landed
-rows read again.
+Where a file is superseded, its rows leave the ledger with the same commit
+that adds the new version's. If another current file has one of them, that
+file becomes the holder. Equal rows of different batches have equal keys and
+fall into one bucket. Only where new headers change which columns the ledger
+takes are all landed rows read again.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from pyspark.sql import functions as F
 from wasteline.operators import files as files_ops
 from wasteline.operators import headers as header_ops
 from wasteline.operators import ledger as ledger_ops
+from wasteline.operators.key_filter import key_filter
 from wasteline.sources import publish
 
 log = logging.getLogger(__name__)
@@ -50,7 +55,8 @@ SCHEMAS = {
     "file_buckets": "file_id bigint, bucket string",
     "totals": "bucket string, month_year string, site_name string, material_class string, weight double, rows bigint",
     "added": f"key struct<a:bigint,b:bigint>, file_id bigint, {LEDGER_FIELDS}, bucket string",
-    "ledger": f"key struct<a:bigint,b:bigint>, {LEDGER_FIELDS}, files array<bigint>",
+    "kept": f"key struct<a:bigint,b:bigint>, file_id bigint, {LEDGER_FIELDS}, bucket string, stored boolean, held boolean",
+    "ledger": f"key struct<a:bigint,b:bigint>, {LEDGER_FIELDS}, files array<bigint>, holder bigint",
 }
 #: Rows that a task merges, on average.
 TASK_ROWS = 1_000_000
@@ -58,29 +64,37 @@ TASK_ROWS = 1_000_000
 
 @dataclass
 class LedgerStore:
-    """A stored, incrementally maintained ledger under ``root``, with ``shares`` buckets per month."""
+    """A stored, incrementally maintained ledger under ``root``, with ``shares`` buckets per month.
+
+    A bucket is rewritten when a batch touches it after ``most_runs`` runs have added to it.
+    """
 
     spark: SparkSession
     root: str
-    shares: int = 4
+    shares: int = 1
+    most_runs: int = 16
 
     def _part(self, part: str) -> DataFrame:
         """A table of the newest committed run; empty before the first."""
         return publish.read_latest(self.spark, self.root, OUTPUT, part, schema=SCHEMAS[part], optional=True)
 
-    def bucket_runs(self) -> dict[str, str]:
-        """The run that holds each bucket; their number is bounded by months and shares."""
-        return {row["bucket"]: row["run"] for row in self._part("buckets").collect()}
-
-    def _in_buckets(self, runs: dict[str, str]) -> DataFrame:
-        """Ledger rows of the given buckets with their files, read from the runs that hold them."""
-        if not runs:
+    def bucket_runs(self) -> dict[str, list[str]]:
+        """The runs that hold rows of each bucket; their number is bounded by months, shares and ``most_runs``."""
+        runs: dict[str, list[str]] = {}
+        for row in self._part("buckets").orderBy("bucket", "run").collect():
+            runs.setdefault(row["bucket"], []).append(row["run"])
+        return runs
+
+    def _in_buckets(self, runs: dict[str, list[str]]) -> DataFrame:
+        """All stored rows of the given buckets, read from the runs that hold them."""
+        paths = [f"{self.root}/{OUTPUT}/run={run}/ledger/bucket={bucket}" for bucket in sorted(runs) for run in runs[bucket]]
+        if not paths:
             return self.spark.createDataFrame([], SCHEMAS["ledger"])
-        paths = [f"{self.root}/{OUTPUT}/run={run}/ledger/bucket={bucket}" for bucket, run in sorted(runs.items())]
         return self.spark.read.schema(SCHEMAS["ledger"]).parquet(*paths)
 
     def ledger(self) -> DataFrame:
-        return self._in_buckets(self.bucket_runs()).select(*ledger_ops.LEDGER_COLUMNS)
+        rows = _of_files(self._in_buckets(self.bucket_runs()), self._part("headers"), "holder")
+        return rows.select(*ledger_ops.LEDGER_COLUMNS)
 
     def domains(self) -> DataFrame:
         return ledger_ops.dimension_values(self._part("totals"))
@@ -117,35 +131,41 @@ class LedgerStore:
         landed = header_ops.file_headers(rows, current).where(F.col("raw_headers").isNotNull())
         headers = write("headers", known.unionByName(landed.join(known, "file_id", "left_anti")))
         outdated = registry.join(current, "file_id", "left_anti").select("file_id")
-        waiting = rows.join(headers, "file_id", "left_anti").join(outdated, "file_id", "left_anti")
+        waiting = _of_files(_of_files(rows, headers, how="left_anti"), outdated, how="left_anti")
 
         names = self._resolved(headers, wait_for_headers)
-        held = self.bucket_runs()
-        if names and names == self._names():
-            gone = self._part("file_buckets").join(headers, "file_id", "left_anti")
-            touched = {row["bucket"] for row in gone.select("bucket").distinct().collect()}
-        else:
-            rows, touched, held = landed_rows, set(held), {}
+        runs, marks = self.bucket_runs(), self._part("file_buckets")
+        if not names or names != self._names():
+            rows, runs, marks = landed_rows, {}, marks.limit(0)
         write("pending", waiting)
         write("names", spark.createDataFrame([tuple(names.values())] if names else [], SCHEMAS["names"]))
 
-        # new entries are kept once, since both their buckets and their rows are needed
-        added = write("added", self._entries(rows, headers, names) if names else spark.createDataFrame([], SCHEMAS["added"]))
-        touched |= {row["bucket"] for row in added.select("bucket").distinct().collect()}
-        kept = self._in_buckets({b: r for b, r in held.items() if b in touched}).withColumn("file_id", F.explode("files"))
-        kept = kept.join(F.broadcast(headers.select("file_id")), "file_id", "left_semi").withColumn("bucket", self._bucket())
-        held = {b: r for b, r in held.items() if b not in touched}
-        run.write(self._merged(kept.select(*added.columns).unionByName(added), len(touched)), "ledger", partition_by=("bucket",))
-        ledger = spark.read.schema(f"{SCHEMAS['ledger']}, bucket string").parquet(f"{run.path}/ledger")
-
-        stays = F.col("bucket").isin(*held)
-        totals = ledger.groupBy("bucket", "month_year", "site_name", "material_class").agg(
+        # new entries are kept once, since both their keys and their rows are needed
+        entries = self._entries(rows, headers, names) if names else spark.createDataFrame([], SCHEMAS["added"])
+        added = write("added", entries)
+        gone = _of_files(marks, headers, how="left_anti")
+        touched = _buckets_of(gone) | _buckets_of(added)
+        full = {b for b in touched if len(runs.get(b, ())) >= self.most_runs}
+        kept = write("kept", self._kept({b: runs[b] for b in touched if b in runs}, full, added, counts["added"], gone, headers))
+
+        entries = kept.unionByName(added.withColumns({"stored": F.lit(False), "held": F.lit(False)}))
+        known = F.collect_set(F.when(F.col("stored"), F.col("file_id"))).alias("known")
+        merged = self._merged(entries, len(touched), known, F.max("held").alias("held"))
+        files = F.when(F.col("held"), F.array_except("files", "known")).otherwise(F.col("files"))
+        merged = merged.withColumn("files", files).withColumn("holder", F.when(~F.col("held"), F.array_min("files")))
+        run.write(merged.where(F.size("files") > 0).drop("known", "held"), "ledger", partition_by=("bucket",))
+        runs = {b: r for b, r in runs.items() if b not in full}
+        for bucket in _buckets_of(spark.read.schema(f"{SCHEMAS['ledger']}, bucket string").parquet(f"{run.path}/ledger")):
+            runs[bucket] = [*runs.get(bucket, ()), run.run_id]
+
+        ledger = _of_files(self._in_buckets({b: runs[b] for b in touched if b in runs}), headers, "holder")
+        totals = ledger.groupBy(self._bucket().alias("bucket"), "month_year", "site_name", "material_class").agg(
             F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows")
         )
-        totals = write("totals", self._part("totals").where(stays).unionByName(totals))
-        write("file_buckets", self._part("file_buckets").where(stays).unionByName(ledger.select(F.explode("files").alias("file_id"), "bucket").distinct()))
-        held |= {row["bucket"]: run.run_id for row in totals.where(~stays).select("bucket").distinct().collect()}
-        write("buckets", spark.createDataFrame(sorted(held.items()), SCHEMAS["buckets"]))
+        stays = F.col("bucket").isin(*runs.keys() - touched)
+        write("totals", self._part("totals").where(stays).unionByName(totals))
+        write("file_buckets", _of_files(marks, headers).unionByName(added.select("file_id", "bucket")).distinct())
+        write("buckets", spark.createDataFrame([(b, r) for b in sorted(runs) for r in runs[b]], SCHEMAS["buckets"]))
         counts["rewritten"] = len(touched)
         run.commit(counts)
         log.info("merged into run %s: %s", run.run_id, counts)
@@ -170,14 +190,34 @@ class LedgerStore:
     def _bucket(self) -> F.Column:
         return F.concat_ws("-", "month_year", F.pmod("key.a", F.lit(self.shares)))
 
-    def _merged(self, entries: DataFrame, buckets: int) -> DataFrame:
+    def _kept(
+        self, runs: dict[str, list[str]], full: set[str], added: DataFrame, rows: int, gone: DataFrame, headers: DataFrame
+    ) -> DataFrame:
+        """Entries of stored rows that new rows or the rows of files that are ``gone`` may be equal to.
+
+        ``held`` tells the entry of a row's current holder. Buckets that are ``full`` give all their entries as if new.
+        """
+        if not runs:
+            return self.spark.createDataFrame([], SCHEMAS["kept"])
+        ledger = self._in_buckets(runs).withColumn("bucket", self._bucket())
+        lost = _of_files(ledger, gone.select("file_id").distinct(), "holder")
+        listed = key_filter(added.select("key.a").unionByName(lost.select("key.a")), rows)
+        whole = F.col("bucket").isin(*full)
+        near = ledger.where(~whole & listed("key.a"))
+        if full:
+            near = near.unionByName(ledger.where(whole))
+        entries = _of_files(near.withColumn("file_id", F.explode("files")), headers)
+        held = ~whole & F.coalesce(F.col("holder") == F.col("file_id"), F.lit(False))
+        return entries.select(*added.columns, (~whole).alias("stored"), held.alias("held"))
+
+    def _merged(self, entries: DataFrame, buckets: int, *aggregates: F.Column) -> DataFrame:
         """One row per key with the files that have it. Rows move once: a bucket's go to as few tasks as can hold them."""
         rows = entries.count()
         slices = rows // (TASK_ROWS * max(buckets, 1)) + 1
         tasks = min(buckets * slices, rows // TASK_ROWS + self.spark.sparkContext.defaultParallelism)
         dealt = entries.withColumn("slice", F.pmod("key.b", F.lit(slices))).repartition(max(tasks, 1), "bucket", "slice")
         fields = ["key", *ledger_ops.LEDGER_COLUMNS, "bucket"]
-        return dealt.groupBy(*fields, "slice").agg(F.collect_set("file_id").alias("files")).drop("slice")
+        return dealt.groupBy(*fields, "slice").agg(F.collect_set("file_id").alias("files"), *aggregates).drop("slice")
 
     def _entries(self, rows: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
         """The dated rows of files with headers, with key and file."""
@@ -187,11 +227,20 @@ class LedgerStore:
         return entries.select("key", "file_id", *ledger_ops.LEDGER_COLUMNS).withColumn("bucket", self._bucket())
 
 
+def _buckets_of(rows: DataFrame) -> set[str]:
+    return {row["bucket"] for row in rows.select("bucket").distinct().collect()}
+
+
+def _of_files(rows: DataFrame, files: DataFrame, column: str = "file_id", how: str = "left_semi") -> DataFrame:
+    """Rows whose ``column`` is one of the ids of ``files``, or with ``left_anti`` is none; only the ids are moved."""
+    return rows.join(F.broadcast(files.select(F.col("file_id").alias(column))), column, how).select(*rows.columns)
+
+
 def rows_of(pickup_rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Rows of the given versions; the range of their ids lets the scan skip other parts of the table."""
     ids = versions.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
     near = pickup_rows.where(F.col("file_id").between(ids["lo"], ids["hi"]))
-    return near.join(versions.select("file_id"), "file_id", "left_semi")
+    return _of_files(near, versions)
 
 
 def batch_bounds(files: DataFrame, batches: int) -> list[tuple]:
