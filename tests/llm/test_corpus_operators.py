@@ -225,6 +225,19 @@ def test_passages_link_texts_that_are_not_similar_to_the_first(spark):
     assert found == {(i + j + 1, i + j) for i in range(0, 180, 3) for j in range(2)}
 
 
+def test_passages_of_varied_copies_link_each_copy_once(spark):
+    """Near copies that differ from the first one at the same place are linked by way of each other, not pair by pair."""
+    shared = words(47, 140)
+    texts = [[*shared[:70], *words(48, 40), *shared[110:]]]
+    texts += [[*words(7000 + i, 30), *shared[:40], *(f"new{i}x{k}" for k in range(3)), *shared[43:], *words(7500 + i, 30)] for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()}
+    reached = {1}
+    for _ in texts:
+        reached |= {x for pair in found if set(pair) & reached for x in pair}
+    assert reached >= set(range(1, 41)) and len(found) < 3 * len(texts)
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((400, 8)).astype(np.float32)
     vectors[7] = vectors[3]
